@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 _LATIN1_ONLY = r"^[\x00-\xff]*$"
 _EDGE_BLANKS = r"(?U)^\s+|\s+$"
@@ -39,13 +40,13 @@ def undo_latin1_misread(c: Column | str) -> Column:
     )
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode canonical composition (NFC)."""
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def strip_marks(s: pd.Series) -> pd.Series:
     """Canonical decomposition (NFD) with combining marks removed: 'São' -> 'Sao'."""
 
