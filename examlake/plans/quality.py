@@ -18,7 +18,7 @@ from examlake.functions.scores import score_kind
 from examlake.functions.text import name_key, repair_name, trim_blanks
 from examlake.operators.joins import lookup_join
 from examlake.operators.relational import group_count
-from examlake.session import fresh_location
+from examlake.session import ensure_library_on_workers, fresh_location
 from examlake.sources import storage
 from examlake.sources.tables import candidates, municipalities
 
@@ -144,12 +144,14 @@ def municipality_reference_check(bronze: DataFrame, places: DataFrame) -> DataFr
 
 def repair_municipality_names(bronze: DataFrame) -> DataFrame:
     """Each distinct typed name with its repaired form and record count."""
+    ensure_library_on_workers(bronze.sparkSession)
     names = group_count(bronze.where(F.col("NO_MUNICIPIO_PROVA").isNotNull()), ["NO_MUNICIPIO_PROVA"], "records")
     return names.select("NO_MUNICIPIO_PROVA", repair_name("NO_MUNICIPIO_PROVA").alias("NOME_REPARADO"), "records")
 
 
 def counts_by_normalized_municipality(bronze: DataFrame) -> DataFrame:
     """Candidates and distinct codes per state and name key (case, accents, blanks ignored)."""
+    ensure_library_on_workers(bronze.sparkSession)
     rows = bronze.where(F.col("NU_ANO").isin(*EDITIONS) & F.col("NU_NOTA_REDACAO").isNotNull())
     combos = rows.groupBy("SG_UF_PROVA", "NO_MUNICIPIO_PROVA", "CO_MUNICIPIO_PROVA").agg(F.count(F.lit(1)).alias("__n"))
     keyed = combos.select(

@@ -9,6 +9,7 @@ gets a fresh folder of its own.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 import tempfile
 import uuid
 
@@ -79,3 +80,41 @@ def fresh_database_name(prefix: str = "enem") -> str:
 def table_path(folder: str, table: str) -> str:
     """Path of one stored input table in a folder of Parquet tables."""
     return os.path.join(folder, f"{table}.parquet") if "://" not in folder else f"{folder.rstrip('/')}/{table}.parquet"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ensure_library_on_workers(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (for Pandas UDFs), once per application.
+
+    A cluster normally installs the package on every node or passes it with
+    ``--py-files``; when the workers cannot import it, a zip of it is placed in
+    the shared folder and added to the context.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    _SHIPPED.add(app)
+    import importlib.util
+    import shutil
+
+    here = Path(__file__).resolve().parent
+    if importlib.util.find_spec("examlake") is not None and _workers_see(here):
+        return
+    target = fresh_location(spark, "pylib")
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        staging = tempfile.mkdtemp(prefix="examlake-pylib-")
+        archive = shutil.make_archive(os.path.join(staging, "examlake"), "zip", here.parent, "examlake")
+    else:
+        os.makedirs(local, exist_ok=True)
+        archive = shutil.make_archive(os.path.join(local, "examlake"), "zip", here.parent, "examlake")
+    spark.sparkContext.addPyFile(archive)
+
+
+def _workers_see(package_dir: Path) -> bool:
+    """True when the package sits on the path every worker starts with (PYTHONPATH or cwd)."""
+    parent = str(package_dir.parent)
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    return any(os.path.abspath(p) == parent for p in paths) or os.path.abspath(os.getcwd()) == parent
