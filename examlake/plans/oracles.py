@@ -32,6 +32,8 @@ QUERY_SQL = {
     "replace_edition_partition": "replace_edition_partition",
     "build_gold_all_editions": "build_gold_all_editions",
     "publish_catalog_tables": "publish_catalog_tables",
+    "apply_score_revisions": "applied_scores",
+    "streaming_revision_upsert": "revisions_in_force",
 }
 
 
