@@ -229,56 +229,56 @@ def response_record_checks(bronze: DataFrame, items: DataFrame) -> DataFrame:
 
 
 THETA_LOW, THETA_HIGH = -4.0, 4.0
+THETA_STEP = 0.001
 _D = 1.7
+_CHUNK = 2048
 
 
-def _loglik(theta: np.ndarray, u: np.ndarray, a: np.ndarray, b: np.ndarray, c: np.ndarray, mask: np.ndarray) -> np.ndarray:
-    """Log-likelihood per row at per-row abilities ``theta`` (shape n)."""
-    p = c + (1.0 - c) / (1.0 + np.exp(-_D * a * (theta[:, None] - b)))
-    p = np.clip(p, 1e-12, 1.0 - 1e-12)
-    ll = u * np.log(p) + (1.0 - u) * np.log(1.0 - p)
-    return np.where(mask, ll, 0.0).sum(axis=1)
+def _item_loglik(grid: np.ndarray, a: np.ndarray, b: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """log P and log(1 - P) of each item at each grid ability (grid x items)."""
+    p = c[None, :] + (1.0 - c[None, :]) / (1.0 + np.exp(-_D * a[None, :] * (grid[:, None] - b[None, :])))
+    p = np.clip(p, 1e-300, 1.0)
+    q = np.clip(1.0 - p, 1e-300, 1.0)
+    return np.log(p), np.log(q)
 
 
-def _stack(series: pd.Series, width: int, fill: float) -> np.ndarray:
-    out = np.full((len(series), width), fill)
-    for i, v in enumerate(series):
-        if v is not None:
-            out[i, : len(v)] = v
-    return out
-
+def ml_theta(booklet: pd.Series, u_s: pd.Series, a_s: pd.Series, b_s: pd.Series, c_s: pd.Series) -> np.ndarray:
+    """Global maximum of the 3PL likelihood in [-4, 4] for each row, the smaller theta on ties.
 
-def ml_theta(u_s: pd.Series, a_s: pd.Series, b_s: pd.Series, c_s: pd.Series) -> np.ndarray:
-    """Global maximum of the 3PL likelihood in [-4, 4], the smaller theta on ties.
-
-    A coarse grid over the whole interval finds the global peak; two finer grids
-    around it refine the estimate to well under 0.001.
+    Item log-likelihoods depend only on (item, theta), so per booklet they are
+    tabulated once on a 0.001 grid; every row's whole likelihood curve is then one
+    matrix product with its 0/1 answer vector. The grid maximum is within 0.0005
+    of the true one and a parabola through its neighbours refines it further.
     """
-    width = max((len(v) for v in u_s if v is not None), default=1)
-    u = _stack(u_s, width, 0.0)
-    a, b, c = _stack(a_s, width, 1.0), _stack(b_s, width, 0.0), _stack(c_s, width, 0.0)
-    mask = _stack(u_s.map(lambda v: [1.0] * len(v) if v is not None else None), width, 0.0) > 0
-    n = len(u)
-    best = np.full(n, THETA_LOW)
-    best_ll = np.full(n, -np.inf)
-    for t in np.linspace(THETA_LOW, THETA_HIGH, 401):
-        ll = _loglik(np.full(n, t), u, a, b, c, mask)
-        better = ll > best_ll
-        best, best_ll = np.where(better, t, best), np.where(better, ll, best_ll)
-    for step, half in ((0.001, 0.02), (0.00005, 0.001)):
-        centre = best.copy()
-        best_ll = np.full(n, -np.inf)
-        for off in np.arange(-half, half + step / 2, step):
-            t = np.clip(centre + off, THETA_LOW, THETA_HIGH)
-            ll = _loglik(t, u, a, b, c, mask)
-            better = ll > best_ll
-            best, best_ll = np.where(better, t, best), np.where(better, ll, best_ll)
-    return best
+    grid = np.round(np.arange(THETA_LOW, THETA_HIGH + THETA_STEP / 2, THETA_STEP), 6)
+    out = np.full(len(u_s), np.nan)
+    codes = booklet.to_numpy()
+    for code in pd.unique(codes):
+        rows = np.flatnonzero(codes == code)
+        first = rows[0]
+        a, b, c = (np.asarray(x[first], dtype=float) for x in (a_s, b_s, c_s))
+        l1, l0 = _item_loglik(grid, a, b, c)
+        base, gain = l0.sum(axis=1), (l1 - l0).T
+        for start in range(0, len(rows), _CHUNK):
+            part = rows[start:start + _CHUNK]
+            u = np.stack([np.asarray(u_s.iloc[i], dtype=float) for i in part])
+            ll = u @ gain + base[None, :]
+            g = np.argmax(ll, axis=1)
+            theta = grid[g].copy()
+            inner = (g > 0) & (g < len(grid) - 1)
+            idx = np.flatnonzero(inner)
+            lm, l_, lp = ll[idx, g[idx] - 1], ll[idx, g[idx]], ll[idx, g[idx] + 1]
+            curv = lm - 2.0 * l_ + lp
+            ok = curv < 0
+            shift = np.where(ok, 0.5 * (lm - lp) / np.where(ok, curv, -1.0), 0.0)
+            theta[idx] = np.clip(theta[idx] + THETA_STEP * np.clip(shift, -0.5, 0.5), THETA_LOW, THETA_HIGH)
+            out[part] = theta
+    return out
 
 
 @pandas_udf(DoubleType())
-def theta_udf(u: pd.Series, a: pd.Series, b: pd.Series, c: pd.Series) -> pd.Series:
-    return pd.Series(ml_theta(u, a, b, c))
+def theta_udf(booklet: pd.Series, u: pd.Series, a: pd.Series, b: pd.Series, c: pd.Series) -> pd.Series:
+    return pd.Series(ml_theta(booklet, u, a, b, c))
 
 
 def irt_ability_estimates(bronze: DataFrame, items: DataFrame) -> DataFrame:
@@ -287,7 +287,7 @@ def irt_ability_estimates(bronze: DataFrame, items: DataFrame) -> DataFrame:
     kept = F.filter("__positions", lambda p: p["aban"] == 0)
     u = F.transform(kept, lambda p: F.when(_char_at_pos(p) == p["key"], 1.0).otherwise(0.0))
     theta = theta_udf(
-        u, F.transform(kept, lambda p: p["a"]), F.transform(kept, lambda p: p["b"]), F.transform(kept, lambda p: p["c"])
+        F.col(BOOKLET), u, F.transform(kept, lambda p: p["a"]), F.transform(kept, lambda p: p["b"]), F.transform(kept, lambda p: p["c"])
     )
     return rows.select("NU_INSCRICAO", "NU_ANO", theta.alias("THETA")).withColumn(
         "PROFICIENCIA", 500 + 100 * F.col("THETA")

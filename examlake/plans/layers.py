@@ -401,3 +401,43 @@ def publish_catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
 def edition_csv_schema():
     """Declared all-string schema of a bronze edition file."""
     return string_schema(CANDIDATE_COLUMNS)
+
+
+# --------------------------------------------------------------------------- typed silver
+
+
+TYPED_INTEGER_COLUMNS = ["NU_ANO", "TP_FAIXA_ETARIA", "TP_ESCOLA"]
+TYPED_SCORE_COLUMNS = ["NU_NOTA_CN", "NU_NOTA_CH", "NU_NOTA_LC", "NU_NOTA_MT", "NU_NOTA_REDACAO"]
+
+
+def typed_silver(bronze: DataFrame, edition: str = GOLD_EDITION) -> DataFrame:
+    """Silver rows with integer codes and double scores; unreadable values become NULL.
+
+    Integers must be digits only ('01' is 1, ' 3' is NULL); scores must be digits
+    with an optional '.' and digits ('512,3' and 'NaN' are NULL).
+    """
+    rows = silver(bronze, edition)
+    return rows.select(
+        "NU_INSCRICAO",
+        *[integer_code(c).alias(c) for c in TYPED_INTEGER_COLUMNS],
+        "SG_UF_PROVA",
+        *[score_decimal(c).cast("double").alias(c) for c in TYPED_SCORE_COLUMNS],
+    )
+
+
+def typed_null_report(bronze: DataFrame, edition: str = GOLD_EDITION) -> DataFrame:
+    """Per typed column, how many present texts could not be read and became NULL."""
+    rows = silver(bronze, edition)
+    typed = {c: integer_code(c) for c in TYPED_INTEGER_COLUMNS} | {c: score_decimal(c) for c in TYPED_SCORE_COLUMNS}
+    counts = rows.agg(*[F.count(F.when(F.col(c).isNotNull() & v.isNull(), 1)).alias(c) for c, v in typed.items()])
+    pairs = ", ".join(f"'{c}', `{c}`" for c in typed)
+    return counts.select(F.expr(f"stack({len(typed)}, {pairs}) AS (column_name, nulled)"))
+
+
+def typed_silver_edition(spark: SparkSession, folder: str, edition: str = GOLD_EDITION) -> DataFrame:
+    """Store the typed silver table and its unreadable-value report; return the typed rows."""
+    root = fresh_location(spark, "typed-silver")
+    bronze = _bronze(spark, folder)
+    storage.overwrite_schema(typed_silver(bronze, edition), f"{root}/silver_typed_{edition}")
+    storage.overwrite_schema(typed_null_report(bronze, edition), f"{root}/silver_typed_{edition}_nulls")
+    return storage.read_path(spark, f"{root}/silver_typed_{edition}")
