@@ -30,6 +30,7 @@ from examlake.codebooks import ITEMS_PER_BOOKLET
 from examlake.functions.codes import integer_code
 from examlake.functions.scores import mean_from_parts, reads_as_decimal, score_decimal
 from examlake.operators.joins import lookup_join
+from examlake.operators.partitioning import spread
 from examlake.operators.relational import group_count
 from examlake.session import ensure_library_on_workers
 from examlake.sources.tables import candidates, test_items
@@ -68,7 +69,8 @@ def with_booklet(rows: DataFrame, items: DataFrame, how: str = "left") -> DataFr
 
 
 def answered(bronze: DataFrame) -> DataFrame:
-    return bronze.where(F.col(ANSWERS).isNotNull() & F.col(BOOKLET).isNotNull())
+    """Records with an answer sheet and a booklet code, spread over the cluster for scoring."""
+    return spread(bronze.where(F.col(ANSWERS).isNotNull() & F.col(BOOKLET).isNotNull()))
 
 
 def scored_answers(bronze: DataFrame, items: DataFrame, how: str = "left") -> DataFrame:
@@ -103,29 +105,26 @@ def _position_items(items: DataFrame) -> DataFrame:
 
 
 def option_counts(bronze: DataFrame, items: DataFrame) -> DataFrame:
-    """Answers per (booklet, position, chosen character), for rows with a known booklet."""
-    rows = with_booklet(answered(bronze), items, "inner").select(BOOKLET, ANSWERS)
-    chars = F.split(F.substring(F.col(ANSWERS), 1, ITEMS_PER_BOOKLET), "")
-    exploded = rows.select(BOOKLET, F.posexplode(chars).alias("__p0", "OPCAO")).where(F.col("OPCAO") != "")
-    return exploded.groupBy(BOOKLET, (F.col("__p0") + 1).alias("__pos"), "OPCAO").agg(F.count(F.lit(1)).alias("__n"))
+    """Answers per (booklet, position, chosen character) for rows with a known booklet.
 
-
-def booklet_rows(bronze: DataFrame, items: DataFrame) -> DataFrame:
-    """Rows per known booklet (every such row sees every item of its booklet)."""
-    return group_count(with_booklet(answered(bronze), items, "inner"), [BOOKLET], "__rows")
+    Every row contributes one answer to every position of its booklet; a sheet too
+    short to reach a position contributes the empty string there.
+    """
+    rows = with_booklet(answered(bronze), items, "inner")
+    chosen = F.transform("__positions", lambda p: F.struct(p["pos"].alias("__pos"), _char_at_pos(p).alias("OPCAO")))
+    exploded = rows.select(BOOKLET, F.explode(chosen).alias("__c")).select(BOOKLET, "__c.__pos", "__c.OPCAO")
+    return exploded.groupBy(BOOKLET, "__pos", "OPCAO").agg(F.count(F.lit(1)).alias("__n"))
 
 
 def item_difficulty_stats(bronze: DataFrame, items: DataFrame) -> DataFrame:
-    pos_items = _position_items(items)
-    seen = lookup_join(booklet_rows(bronze, items), pos_items, on=BOOKLET, how="inner")
-    responders = seen.groupBy("CO_ITEM").agg(F.sum("__rows").alias("responders"), F.first("IN_ITEM_ABAN").alias("IN_ITEM_ABAN"))
-    chosen = lookup_join(option_counts(bronze, items), pos_items, on=[BOOKLET, "__pos"], how="inner")
-    hits = chosen.groupBy("CO_ITEM").agg(
+    chosen = lookup_join(option_counts(bronze, items), _position_items(items), on=[BOOKLET, "__pos"], how="inner")
+    g = chosen.groupBy("CO_ITEM").agg(
+        F.first("IN_ITEM_ABAN").alias("IN_ITEM_ABAN"),
+        F.sum("__n").alias("responders"),
         F.sum(F.when(F.col("OPCAO") == F.col("TX_GABARITO"), F.col("__n")).otherwise(0)).alias("correct"),
         F.sum(F.when(F.col("OPCAO") == ".", F.col("__n")).otherwise(0)).alias("blank"),
     )
-    out = responders.join(hits, on="CO_ITEM", how="left").fillna(0, subset=["correct", "blank"])
-    return out.select(
+    return g.select(
         "CO_ITEM", F.col("IN_ITEM_ABAN").cast("int"), F.col("responders").cast("bigint"),
         F.col("correct").cast("bigint"), F.col("blank").cast("bigint"),
         (F.col("correct") / F.col("responders")).alias("P_CORRECT"),
@@ -133,7 +132,8 @@ def item_difficulty_stats(bronze: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def answer_option_distribution(bronze: DataFrame, items: DataFrame) -> DataFrame:
-    chosen = lookup_join(option_counts(bronze, items), _position_items(items), on=[BOOKLET, "__pos"], how="inner")
+    counts = option_counts(bronze, items).where(F.col("OPCAO") != "")
+    chosen = lookup_join(counts, _position_items(items), on=[BOOKLET, "__pos"], how="inner")
     g = chosen.groupBy("CO_ITEM", "OPCAO").agg(F.sum("__n").cast("bigint").alias("chosen"), F.first("TX_GABARITO").alias("__key"))
     return g.select("CO_ITEM", "OPCAO", "chosen", (F.col("OPCAO") == F.col("__key")).alias("IS_KEY"))
 
@@ -147,15 +147,16 @@ def _flag_rows(bronze: DataFrame, items: DataFrame, extra=()) -> DataFrame:
 def item_discrimination(bronze: DataFrame, items: DataFrame) -> DataFrame:
     """Point-biserial correlation of each kept item with the rest score, from sufficient statistics."""
     rows = _flag_rows(bronze, items)
-    per_booklet = rows.groupBy(BOOKLET).agg(
-        F.count(F.lit(1)).alias("__n"), F.sum("__t").alias("__st"), F.sum(F.col("__t") * F.col("__t")).alias("__stt")
-    )
+    # Every row carries a flag for every position of its booklet, so the per-position
+    # counts and raw-score sums equal the per-booklet ones: one pass gives both.
     exploded = rows.select(BOOKLET, "__t", F.posexplode("__flags").alias("__p0", "__x"))
+    t = F.col("__t")
     per_pos = exploded.groupBy(BOOKLET, (F.col("__p0") + 1).alias("__pos")).agg(
-        F.sum("__x").alias("__sx"), F.sum(F.col("__x") * F.col("__t")).alias("__sxt")
+        F.count(F.lit(1)).alias("__n"), F.sum(t).alias("__st"), F.sum(t * t).alias("__stt"),
+        F.sum("__x").alias("__sx"), F.sum(F.col("__x") * t).alias("__sxt"),
     )
     kept = _position_items(items).where(F.col("IN_ITEM_ABAN") == 0)
-    joined = lookup_join(lookup_join(per_pos, kept, on=[BOOKLET, "__pos"], how="inner"), per_booklet, on=BOOKLET, how="inner")
+    joined = lookup_join(per_pos, kept, on=[BOOKLET, "__pos"], how="inner")
     g = joined.groupBy("CO_ITEM").agg(*[F.sum(c).cast("double").alias(c) for c in ["__n", "__sx", "__sxt", "__st", "__stt"]])
     n, sx, sxt, st, stt = (F.col(c) for c in ["__n", "__sx", "__sxt", "__st", "__stt"])
     # rest = T - x, and x is 0/1 so sum(x^2) = sum(x).
@@ -377,7 +378,8 @@ def rasch_item_calibration(bronze: DataFrame, items: DataFrame) -> DataFrame:
     )
     responders = by_item.groupBy("NU_ANO", "CO_ITEM").agg(F.sum("responders").alias("responders"))
     item_table = by_item.drop("responders").join(responders, on=["NU_ANO", "CO_ITEM"])
-    score_table = group_count(rows.withColumnRenamed("__t", "score"), ["NU_ANO", "score"], "rows")
+    # Rows per raw score: every row answers position 1 of its booklet exactly once.
+    score_table = per_pos.where(F.col("__pos") == 1).groupBy("NU_ANO", "score").agg(F.sum("responders").alias("rows"))
     # Both sides derive from the same rows; fresh attribute names keep the cogroup keys apart.
     score_table = score_table.select(*[F.col(c).alias(c) for c in score_table.columns])
     return item_table.groupBy("NU_ANO").cogroup(score_table.groupBy("NU_ANO")).applyInPandas(_jmle_group, RASCH_SCHEMA)

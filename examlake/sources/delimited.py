@@ -20,8 +20,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from examlake.operators.joins import lookup_join
 
-# Split on ';' only where an even number of double quotes follows (outside quotes).
-_SPLIT_OUTSIDE_QUOTES = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _QUOTED = r'^"(.*)"$'
 
 
@@ -79,9 +77,34 @@ def _strip_cr(c: Column) -> Column:
     return F.regexp_replace(c, "\r$", "")
 
 
+def _odd_quotes(piece: Column) -> Column:
+    return ((F.length(piece) - F.length(F.replace(piece, F.lit('"'), F.lit("")))) % 2) == 1
+
+
 def split_fields(line: Column) -> Column:
-    """Fields of a line: split on ';' outside double quotes, keeping empty fields."""
-    return F.split(line, _SPLIT_OUTSIDE_QUOTES, -1)
+    """Fields of a line: split on ';' outside double quotes, keeping empty fields.
+
+    The line is split on every ';'; when it holds quotes the pieces are folded left
+    to right, and while the quotes seen so far are unbalanced a ';' is inside a
+    quoted field and the next piece is joined back onto it. Linear in the line
+    length, whatever the quotes.
+    """
+    pieces = F.split(line, ";", -1)
+    start = F.struct(F.array().cast("array<string>").alias("f"), F.lit(False).alias("open"))
+
+    def step(acc: Column, piece: Column) -> Column:
+        fields = acc["f"]
+        joined = F.concat(
+            F.slice(fields, 1, F.size(fields) - 1), F.array(F.concat(F.element_at(fields, -1), F.lit(";"), piece))
+        )
+        grown = F.concat(fields, F.array(piece))
+        return F.struct(
+            F.when(acc["open"], joined).otherwise(grown).alias("f"), (acc["open"] != _odd_quotes(piece)).alias("open")
+        )
+
+    folded = F.aggregate(pieces, start, step, lambda acc: acc["f"])
+    # Lines without quotes, nearly all of them, need no fold.
+    return F.when(F.instr(line, '"') == 0, pieces).otherwise(folded)
 
 
 def unquote(field: Column) -> Column:
