@@ -67,32 +67,70 @@ def route_records(bronze: DataFrame, valid_path: str, quarantine_path: str, fmt:
     storage.overwrite_schema(checked.where(F.size("reasons") > 0), quarantine_path, fmt)
 
 
+REGISTRATION = ["NU_ANO", "NU_INSCRICAO"]
+
+
+def repeated_registration_keys(bronze: DataFrame) -> DataFrame:
+    """(edition, id) pairs occurring more than once, with their copy count.
+
+    Only the two key columns are shuffled, combined map-side.
+    """
+    keyed = bronze.where(F.col("NU_INSCRICAO").isNotNull())
+    counts = keyed.groupBy(*REGISTRATION).agg(F.count(F.lit(1)).alias("copies"))
+    return counts.where(F.col("copies") > 1)
+
+
+def _on_registration(left_alias: str, right: DataFrame):
+    return F.col(f"{left_alias}.NU_ANO").eqNullSafe(right["__k_ano"]) & (
+        F.col(f"{left_alias}.NU_INSCRICAO") == right["__k_id"]
+    )
+
+
+def _repeated_rows(bronze: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Records whose registration is (semi) or is not (anti) among ``keys``; size-checked broadcast."""
+    k = keys.select(F.col("NU_ANO").alias("__k_ano"), F.col("NU_INSCRICAO").alias("__k_id"))
+    rows = bronze.where(F.col("NU_INSCRICAO").isNotNull()).alias("__b")
+    return lookup_join(rows, k, on=_on_registration("__b", k), how=how).select(*[f"__b.{c}" for c in bronze.columns])
+
+
+def _versions(repeated: DataFrame) -> DataFrame:
+    """Distinct versions of repeated registrations (NULL equals NULL), with the version count."""
+    distinct = repeated.dropDuplicates(CANDIDATE_COLUMNS)
+    w = Window.partitionBy(*REGISTRATION)
+    return distinct.withColumn("__versions", F.count(F.lit(1)).over(w))
+
+
 def duplicate_registrations(bronze: DataFrame) -> DataFrame:
-    """Ids occurring more than once per edition; EXACT repeats versus CONFLICT versions."""
-    rows = bronze.where(F.col("NU_INSCRICAO").isNotNull())
-    # Distinct versions first (NULL equals NULL in grouping), then per registration.
-    versions = rows.groupBy(*CANDIDATE_COLUMNS).agg(F.count(F.lit(1)).alias("__copies"))
-    g = versions.groupBy("NU_ANO", "NU_INSCRICAO").agg(
+    """Ids occurring more than once per edition; EXACT repeats versus CONFLICT versions.
+
+    Full records are compared only for the repeated registrations, a small share
+    found first from the key counts.
+    """
+    repeated = _repeated_rows(bronze, repeated_registration_keys(bronze), "left_semi")
+    per_version = repeated.groupBy(*CANDIDATE_COLUMNS).agg(F.count(F.lit(1)).alias("__copies"))
+    g = per_version.groupBy(*REGISTRATION).agg(
         F.sum("__copies").alias("copies"), F.count(F.lit(1)).alias("versions")
-    ).where(F.col("copies") > 1)
+    )
     kind = F.when(F.col("versions") == 1, F.lit("EXACT")).otherwise(F.lit("CONFLICT"))
     return g.select("NU_ANO", "NU_INSCRICAO", "copies", "versions", kind.alias("kind"))
 
 
-def _versions(bronze: DataFrame) -> DataFrame:
-    distinct = bronze.where(F.col("NU_INSCRICAO").isNotNull()).dropDuplicates(CANDIDATE_COLUMNS)
-    w = Window.partitionBy("NU_ANO", "NU_INSCRICAO")
-    return distinct.withColumn("__versions", F.count(F.lit(1)).over(w))
-
-
 def deduplicate_registrations(bronze: DataFrame) -> DataFrame:
-    """One row per registration whose copies are all equal; conflicting registrations held back."""
-    return _versions(bronze).where(F.col("__versions") == 1).select(*CANDIDATE_COLUMNS)
+    """One row per registration whose copies are all equal; conflicting registrations held back.
+
+    Registrations seen once pass straight through (an anti-join with the small set
+    of repeated keys); only repeated ones are compared and collapsed.
+    """
+    keys = repeated_registration_keys(bronze)
+    single = _repeated_rows(bronze, keys, "left_anti")
+    collapsed = _versions(_repeated_rows(bronze, keys, "left_semi")).where(F.col("__versions") == 1)
+    return single.unionByName(collapsed.select(*CANDIDATE_COLUMNS))
 
 
 def conflicting_versions(bronze: DataFrame) -> DataFrame:
     """Every distinct version of registrations whose copies disagree."""
-    return _versions(bronze).where(F.col("__versions") > 1).select(*CANDIDATE_COLUMNS)
+    repeated = _repeated_rows(bronze, repeated_registration_keys(bronze), "left_semi")
+    return _versions(repeated).where(F.col("__versions") > 1).select(*CANDIDATE_COLUMNS)
 
 
 def deduplicate_and_quarantine(bronze: DataFrame, clean_path: str, quarantine_path: str, fmt=storage.DEFAULT_FORMAT):
