@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from examlake.codebooks import CANDIDATE_COLUMNS, DELIVERED_COLUMNS, EDITIONS
-from examlake.plans.layers import silver
+from examlake.plans.layers import silver_editions
 from examlake.session import fresh_location
 from examlake.sources import storage
 from examlake.sources.delimited import parse_lines, quarantined_lines
@@ -48,29 +48,39 @@ def split_delivered_lines(lines: DataFrame, good_path: str, quarantine_path: str
 
 
 def _silver_shape(df: DataFrame) -> DataFrame:
-    cols = [F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in SILVER_COLUMNS]
+    """Silver columns (missing ones NULL), edition and file last as the partition columns."""
+    body = [c for c in SILVER_COLUMNS if c != "NU_ANO"]
+    cols = [F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in body]
     file_col = F.col("NO_ARQUIVO") if "NO_ARQUIVO" in df.columns else F.lit(None).cast("string")
-    return df.select(*cols, file_col.alias("NO_ARQUIVO"))
+    return df.select(*cols, F.col("NU_ANO"), file_col.alias("NO_ARQUIVO"))
 
 
 class SilverWithDeliveries:
-    """Edition silver tables that accept delivered files exactly once."""
+    """Edition silver tables that accept delivered files exactly once.
+
+    Both editions live in one table partitioned by (NU_ANO, NO_ARQUIVO); an
+    edition's table is its ``NU_ANO=<edition>`` folder. Each load or file batch is
+    therefore parsed and written in one pass for both editions.
+    """
 
     def __init__(self, root: str, fmt: str = storage.DEFAULT_FORMAT):
         self.root = root.rstrip("/")
         self.fmt = fmt
 
+    @property
+    def table_path(self) -> str:
+        return f"{self.root}/silver/enem"
+
     def path(self, edition: str) -> str:
-        return f"{self.root}/silver/enem_{edition}"
+        return f"{self.table_path}/NU_ANO={edition}"
 
     @property
     def log_path(self) -> str:
         return f"{self.root}/_delivered_files"
 
     def load_bronze(self, bronze: DataFrame) -> None:
-        """Replace each edition's table with its bronze silver rows (NULL file partition)."""
-        for e in EDITIONS:
-            storage.overwrite_partitioned(_silver_shape(silver(bronze, e)), self.path(e), ["NO_ARQUIVO"], self.fmt)
+        """Replace the table with the bronze silver rows of both editions (NULL file partition)."""
+        storage.overwrite_partitioned(_silver_shape(silver_editions(bronze)), self.table_path, ["NU_ANO", "NO_ARQUIVO"], self.fmt)
 
     def processed_files(self, spark: SparkSession) -> DataFrame:
         schema = StructType([StructField("NO_ARQUIVO", StringType())])
@@ -83,11 +93,11 @@ class SilverWithDeliveries:
         return lines.join(self.processed_files(spark), on="NO_ARQUIVO", how="left_anti")
 
     def write_files(self, lines: DataFrame) -> None:
-        """Replace each file's partition of its edition's table with the file's records."""
-        records = parse_delivered_files(lines).where(F.col("NU_NOTA_REDACAO").isNotNull())
-        for e in EDITIONS:
-            part = records.where(F.col("NU_ANO") == e)
-            storage.replace_partitions(_silver_shape(part), self.path(e), ["NO_ARQUIVO"], self.fmt)
+        """Replace each (edition, file) partition with the file's records of that edition."""
+        records = parse_delivered_files(lines).where(
+            F.col("NU_NOTA_REDACAO").isNotNull() & F.col("NU_ANO").isin(*EDITIONS)
+        )
+        storage.replace_partitions(_silver_shape(records), self.table_path, ["NU_ANO", "NO_ARQUIVO"], self.fmt)
 
     def log_files(self, lines: DataFrame) -> None:
         storage.append(lines.select("NO_ARQUIVO").distinct(), self.log_path, self.fmt)
@@ -99,13 +109,10 @@ class SilverWithDeliveries:
         self.log_files(pending)
 
     def source_counts(self, spark: SparkSession) -> DataFrame:
-        parts = []
-        for e in EDITIONS:
-            t = storage.read_path(spark, self.path(e), self.fmt)
-            src = F.when(F.col("NO_ARQUIVO").isNull(), F.lit("bronze")).otherwise(F.lit("delivered"))
-            parts.append(t.select(F.lit(e).alias("NU_ANO"), src.alias("source")))
-        both = parts[0].unionByName(parts[1])
-        return both.groupBy("NU_ANO", "source").agg(F.count(F.lit(1)).alias("rows"))
+        t = storage.read_path(spark, self.table_path, self.fmt)
+        src = F.when(F.col("NO_ARQUIVO").isNull(), F.lit("bronze")).otherwise(F.lit("delivered"))
+        rows = t.select(F.col("NU_ANO").cast("string").alias("NU_ANO"), src.alias("source"))
+        return rows.groupBy("NU_ANO", "source").agg(F.count(F.lit(1)).alias("rows"))
 
 
 # --------------------------------------------------------------------------- jobs over a table folder

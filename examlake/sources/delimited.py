@@ -20,7 +20,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from examlake.operators.joins import lookup_join
 
-_QUOTED = r'^"(.*)"$'
 
 
 def string_schema(columns: Sequence[str]) -> StructType:
@@ -109,9 +108,10 @@ def split_fields(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Enclosing quotes removed and doubled quotes made single; empty field becomes NULL."""
-    inner = F.when(field.rlike(_QUOTED), F.replace(F.regexp_extract(field, "(?s)" + _QUOTED, 1), F.lit('""'), F.lit('"')))
-    value = F.coalesce(inner, field)
-    return F.when(field != "", value)
+    n = F.length(field)
+    quoted = (n >= 2) & field.startswith('"') & field.endswith('"')
+    inner = F.replace(F.substring(field, F.lit(2), n - 2), F.lit('""'), F.lit('"'))
+    return F.when(field == "", F.lit(None).cast("string")).when(quoted, inner).otherwise(field)
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
