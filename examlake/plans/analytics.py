@@ -338,3 +338,19 @@ layer_reconciliation_job = _over_candidates(layer_reconciliation)
 
 def region_score_means_job(spark: SparkSession, folder: str) -> DataFrame:
     return region_score_means(candidates(spark, folder), municipalities(spark, folder))
+
+
+def absence_by_municipality(bronze: DataFrame) -> DataFrame:
+    """Registered candidates and absence rates per exam day, per edition and test municipality."""
+    g = with_year(bronze).groupBy("YEAR", "CO_MUNICIPIO_PROVA").agg(
+        F.count(F.lit(1)).alias("registered"),
+        F.count(F.when(F.col("TP_PRESENCA_LC") == "0", 1)).alias("absent_day1"),
+        F.count(F.when(F.col("TP_PRESENCA_MT") == "0", 1)).alias("absent_day2"),
+    )
+    return g.withColumns({
+        "RATE_DAY1": F.col("absent_day1") / F.col("registered"),
+        "RATE_DAY2": F.col("absent_day2") / F.col("registered"),
+    })
+
+
+absence_by_municipality_job = _over_candidates(absence_by_municipality)

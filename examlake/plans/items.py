@@ -411,3 +411,28 @@ response_record_checks_job = _over_items(response_record_checks)
 def identical_answer_patterns_job(spark: SparkSession, folder: str) -> DataFrame:
     return identical_answer_patterns(candidates(spark, folder))
 
+
+
+def booklet_balance(bronze: DataFrame, items: DataFrame) -> DataFrame:
+    """Candidates, mean math score and mean correct answers per edition and booklet.
+
+    Booklets of one edition hold the same items in other orders, so their means
+    should agree; a booklet that stands out points at a printing or key problem.
+    """
+    s = scored_answers(bronze, items, "inner")
+    colours = items.groupBy(F.col("CO_PROVA").cast("string").alias(BOOKLET)).agg(F.first("TX_COR").alias("TX_COR"))
+    mt = score_decimal("NU_NOTA_MT")
+    g = s.groupBy("__booklet_year", BOOKLET).agg(
+        F.count(F.lit(1)).alias("candidates"),
+        F.sum(mt).alias("__smt"), F.count(mt).alias("__nmt"),
+        F.sum(F.col("ACERTOS").cast("decimal(18,6)")).alias("__sac"),
+    )
+    out = lookup_join(g, colours, on=BOOKLET, how="left")
+    return out.select(
+        F.col("__booklet_year").cast("int").alias("NU_ANO"), BOOKLET, "TX_COR", "candidates",
+        mean_from_parts("__smt", "__nmt").alias("MEDIA_MT"),
+        mean_from_parts("__sac", "candidates").alias("MEDIA_ACERTOS"),
+    )
+
+
+booklet_balance_job = _over_items(booklet_balance)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from examlake.codebooks import EDITIONS, SCORE_COLUMNS
-from examlake.functions.scores import mean_from_parts, reads_as_decimal, score_decimal
+from examlake.functions.scores import mean_difference, mean_from_parts, reads_as_decimal, score_decimal
 from examlake.functions.text import trim_blanks
 from examlake.operators.joins import lookup_join
 from examlake.plans import layers
@@ -204,3 +204,37 @@ def late_revision_report_job(spark: SparkSession, folder: str) -> DataFrame:
 def revision_score_changes_job(spark: SparkSession, folder: str) -> DataFrame:
     return revision_score_changes(candidates(spark, folder), score_revisions(spark, folder))
 
+
+
+def revision_impact_on_state_means(bronze: DataFrame, revisions: DataFrame) -> DataFrame:
+    """State means of each area over complete 2022 gold rows, before and after the revisions in force.
+
+    Rows are those of the published score aggregate (id and five score texts
+    present). After revision, an annulled score is left out of its mean.
+    ``revised`` counts the rows whose score in that area a revision replaced.
+    """
+    rows = edition_records(layers.silver(bronze, layers.GOLD_EDITION))
+    for c in SCORE_COLUMNS.values():
+        rows = rows.where(F.col(c).isNotNull())
+    before = rows.select("NU_INSCRICAO", "NU_ANO", "SG_UF_PROVA", *[F.col(c).alias(f"__old_{a}") for a, c in SCORE_COLUMNS.items()])
+    after = apply_revisions(before.withColumns({c: F.col(f"__old_{a}") for a, c in SCORE_COLUMNS.items()}),
+                            latest_score_revisions(revisions))
+    triples = ", ".join(f"'{a}', __old_{a}, {c}" for a, c in SCORE_COLUMNS.items())
+    long = after.select("SG_UF_PROVA", F.expr(f"stack({len(SCORE_COLUMNS)}, {triples}) AS (area, old, new)"))
+    changed = ~F.col("old").eqNullSafe(F.col("new"))
+    g = long.groupBy("SG_UF_PROVA", "area").agg(
+        F.count(F.lit(1)).alias("candidates"),
+        F.count(F.when(changed, 1)).alias("revised"),
+        F.sum(score_decimal("old")).alias("__so"), F.count(score_decimal("old")).alias("__no"),
+        F.sum(score_decimal("new")).alias("__sn"), F.count(score_decimal("new")).alias("__nn"),
+    )
+    return g.select(
+        "SG_UF_PROVA", "area", "candidates", "revised",
+        mean_from_parts("__so", "__no").alias("MEDIA_ANTES"),
+        mean_from_parts("__sn", "__nn").alias("MEDIA_DEPOIS"),
+        mean_difference("__sn", "__nn", "__so", "__no").alias("CHANGE"),
+    )
+
+
+def revision_impact_on_state_means_job(spark: SparkSession, folder: str) -> DataFrame:
+    return revision_impact_on_state_means(candidates(spark, folder), score_revisions(spark, folder))
