@@ -181,8 +181,13 @@ def municipality_score_clusters(bronze: DataFrame, k: int = 5, seed: int = 7) ->
         mean, sd = profiles.select(F.avg(c)).scalar(), profiles.select(F.stddev_pop(c)).scalar()
         z = z.withColumn(f"z_{c}", (F.col(c) - mean) / F.when(sd > 0, sd).otherwise(F.lit(1.0)))
     assembled = VectorAssembler(inputCols=[f"z_{c}" for c in cols], outputCol="features").transform(z)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="CLUSTER").fit(assembled)
-    return model.transform(assembled).select("CO_MUNICIPIO_PROVA", "candidates", *cols, F.col("CLUSTER").cast("int"))
+    out = ["CO_MUNICIPIO_PROVA", "candidates", *cols]
+    # One row per municipality: counting it is cheap, and k cannot exceed the distinct profiles.
+    distinct = assembled.select("features").distinct().count()
+    if distinct < 2:
+        return assembled.select(*out, F.lit(0).alias("CLUSTER"))
+    model = KMeans(k=min(k, distinct), seed=seed, featuresCol="features", predictionCol="CLUSTER").fit(assembled)
+    return model.transform(assembled).select(*out, F.col("CLUSTER").cast("int"))
 
 
 # --------------------------------------------------------------------------- jobs over a table folder
