@@ -42,13 +42,6 @@ def nearest_rank_quantiles(
     return cum.groupBy(*keys).agg(*aggs)
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
 def rank_descending(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Adds RANK = 1 + rows of the same group with a strictly higher value, and n = group rows.
 

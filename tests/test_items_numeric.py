@@ -4,8 +4,6 @@ The candidates and items below are made up for the test.
 """
 
 import numpy as np
-import pandas as pd
-import pytest
 
 from examlake.codebooks import CANDIDATE_COLUMNS
 from examlake.plans import items as I
