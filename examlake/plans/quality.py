@@ -9,7 +9,7 @@ distinct values only, so the hot municipality adds no work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.codebooks import CANDIDATE_COLUMNS, EDITIONS, SCORE_COLUMNS, STATE_ABBREVIATIONS
@@ -94,10 +94,20 @@ def _repeated_rows(bronze: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 
 def _versions(repeated: DataFrame) -> DataFrame:
-    """Distinct versions of repeated registrations (NULL equals NULL), with the version count."""
+    """Distinct versions of repeated registrations (NULL equals NULL), with the version count.
+
+    Copies collapse map-side in the de-duplication and versions are counted per
+    registration with a combined aggregation joined back, so a registration with
+    very many versions is never gathered into one window.
+    """
     distinct = repeated.dropDuplicates(CANDIDATE_COLUMNS)
-    w = Window.partitionBy(*REGISTRATION)
-    return distinct.withColumn("__versions", F.count(F.lit(1)).over(w))
+    counts = distinct.groupBy(*REGISTRATION).agg(F.count(F.lit(1)).alias("__versions")).select(
+        F.col("NU_ANO").alias("__v_ano"), F.col("NU_INSCRICAO").alias("__v_id"), "__versions"
+    )
+    d = distinct.alias("__d")
+    on = F.col("__d.NU_ANO").eqNullSafe(F.col("__v_ano")) & (F.col("__d.NU_INSCRICAO") == F.col("__v_id"))
+    joined = lookup_join(d, counts, on=on, how="inner")
+    return joined.select(*[f"__d.{c}" for c in CANDIDATE_COLUMNS], "__versions")
 
 
 def duplicate_registrations(bronze: DataFrame) -> DataFrame:

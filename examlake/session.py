@@ -62,7 +62,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def shared_root(spark: SparkSession) -> str:
     """Folder under the shared checkpoint location where jobs may place their own tables."""
-    base = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    base = spark.conf.get(CHECKPOINT_CONF, None)
     if not base:
         base = ensure_checkpoint_dir(spark)
     return base.rstrip("/") + "/examlake"
@@ -93,7 +93,11 @@ def ensure_library_on_workers(spark: SparkSession) -> None:
     ``--py-files``; when the workers cannot import it, a zip of it is placed in
     the shared folder and added to the context.
     """
-    app = spark.sparkContext.applicationId
+    try:
+        app = spark.sparkContext.applicationId
+    except Exception:
+        # Spark Connect sessions ship Python code with their own artifact mechanism.
+        return
     if app in _SHIPPED:
         return
     _SHIPPED.add(app)
