@@ -66,8 +66,9 @@ def test_watermark_drops_rows_that_arrive_too_late(spark, tmp_path):
     t0 = dt.datetime(2022, 3, 1, 10, 15)
     batches = [[row(1, t0)], [row(2, t0 + dt.timedelta(days=5))], [row(3, t0 + dt.timedelta(minutes=5))]]
     src, root = tmp_path / "feed", str(tmp_path / "lake")
+    # One delivery per run: the stream restarts from its checkpoint, watermark included.
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, sr.REVISION_SCHEMA).write.parquet(str(src / f"b{i}"))
-    path = sr.run_hourly_counts(spark, str(src / "*"), root, max_files=1, watermark="1 day")
+        path = sr.run_hourly_counts(spark, str(src / "*"), root, max_files=1, watermark="1 day")
     got = {(r.window_start, r.SG_AREA): r.revisions for r in spark.read.parquet(path).collect()}
     assert got.get((dt.datetime(2022, 3, 1, 10, 0), "MT")) == 1
