@@ -73,3 +73,38 @@ def exact_mean_key(sum_scaled: str, count: str) -> tuple[Column, Column]:
     whole = F.expr(f"{s} div {count}")
     frac = F.expr(f"(pmod({s}, CAST({count} AS DECIMAL(38,0))) * 1000000000000000000) div {count}")
     return whole, frac
+
+
+def ordered_positions(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], next_of: str, partitions: int | None = None
+) -> DataFrame:
+    """Adds ``__position`` (1-based place in ``order`` within the key) and ``__next`` (the next row's ``next_of``).
+
+    A window per key would sort a hot key in one task. Instead rows are range
+    partitioned on (keys, order), so a hot key spans many partitions, and numbered
+    inside each partition; a small table of per-(partition, key) chunks gives each
+    chunk its offset within the key and the first value of the following chunk.
+    ``order`` must make the order total within a key.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
+    t = ranged.withColumns({"__pid": F.spark_partition_id(), "__mid": F.monotonically_increasing_id()})
+    chunks = t.groupBy("__pid", *keys).agg(
+        F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__m0"), F.min_by(next_of, "__mid").alias("__head")
+    )
+    by_key = Window.partitionBy(*keys).orderBy("__pid")
+    chunks = chunks.select(
+        F.col("__pid").alias("__cpid"), *[F.col(k).alias(f"__c_{k}") for k in keys], "__n", "__m0",
+        F.coalesce(F.sum("__n").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__offset"),
+        F.lead("__head").over(by_key).alias("__next_head"),
+    )
+    on = F.col("__pid") == F.col("__cpid")
+    for k in keys:
+        on = on & F.col(k).eqNullSafe(F.col(f"__c_{k}"))
+    joined = t.join(chunks, on=on, how="inner")
+    within = Window.partitionBy("__pid", *keys).orderBy("__mid")
+    local = F.col("__mid") - F.col("__m0")
+    return joined.withColumns({
+        "__position": F.col("__offset") + local + 1,
+        "__next": F.coalesce(F.lead(next_of).over(within), F.col("__next_head")),
+    }).drop("__pid", "__mid", "__cpid", *[f"__c_{k}" for k in keys], "__n", "__m0", "__offset", "__next_head")

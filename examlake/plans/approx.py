@@ -6,7 +6,7 @@ tenth of all records costs one sketch per task, not one task.
 
 The stratified sample draws exactly ceil(fraction * m) rows from every stratum
 of m rows, uniformly without replacement: each row gets a seeded hash of its
-content as a random key and the smallest keys win. Instead of sorting a whole
+content and scan position as a random key and the smallest keys win. Instead of sorting a whole
 stratum, keys are counted per (stratum, key bucket); the cumulative counts say
 which buckets are taken whole and which single bucket per stratum is cut, and
 only the rows of that cut bucket are ranked.
@@ -79,17 +79,14 @@ def stratified_sample(
 ) -> DataFrame:
     """Exactly ceil(fraction * m) rows per stratum of m rows, uniform without replacement.
 
-    Deterministic for a seed: the random key of a row is a seeded hash of all its
-    values; identical rows share a key and are interchangeable, and a row id only
-    orders them among themselves.
+    Deterministic for a seed and the same input files: the random key of a row is a
+    seeded hash of its values and its position in the scan.
     """
     columns = columns or rows.columns
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in rows.columns])
-    keyed = rows.withColumns({
-        "__key": key,
-        "__bucket": F.shiftrightunsigned(key, 64 - KEY_BUCKET_BITS),
-        "__tie": F.monotonically_increasing_id(),
-    })
+    # The row id is part of the key, so copies of one row spread over buckets like any rows.
+    tagged = rows.withColumn("__tie", F.monotonically_increasing_id())
+    key = F.xxhash64(F.lit(seed), F.col("__tie"), *[F.col(c) for c in rows.columns])
+    keyed = tagged.withColumns({"__key": key, "__bucket": F.shiftrightunsigned(key, 64 - KEY_BUCKET_BITS)})
     hist = keyed.groupBy(*strata, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(*strata).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     plan = (

@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.codebooks import EDITIONS, SCORE_COLUMNS
 from examlake.functions.scores import mean_difference, mean_from_parts, reads_as_decimal, score_decimal
 from examlake.functions.text import trim_blanks
 from examlake.operators.joins import lookup_join
+from examlake.operators.ranking import ordered_positions
 from examlake.plans import layers
 from examlake.plans.quality import deduplicate_registrations
 from examlake.session import fresh_database_name, fresh_location
@@ -124,11 +125,13 @@ def merge_into_table(
 
 def revision_history(revisions: DataFrame) -> DataFrame:
     """Validity interval of every score version; one row per revision."""
-    r = unique_revisions(revisions)
-    w = Window.partitionBy(*KEY).orderBy("DT_REVISAO", "ID_REVISAO")
-    return r.select(
-        "ID_REVISAO", *KEY, F.row_number().over(w).cast("int").alias("VERSAO"), "NU_NOTA_NOVA",
-        F.col("DT_REVISAO").alias("VALIDO_DE"), F.lead("DT_REVISAO").over(w).alias("VALIDO_ATE"),
+    r = unique_revisions(revisions).select("ID_REVISAO", *KEY, "NU_NOTA_NOVA", "DT_REVISAO")
+    # Numbered by a range sort, not a window per score, so one heavily revised score
+    # does not gather all its revisions in one task.
+    seq = ordered_positions(r, KEY, ["DT_REVISAO", "ID_REVISAO"], "DT_REVISAO")
+    return seq.select(
+        "ID_REVISAO", *KEY, F.col("__position").cast("int").alias("VERSAO"), "NU_NOTA_NOVA",
+        F.col("DT_REVISAO").alias("VALIDO_DE"), F.col("__next").alias("VALIDO_ATE"),
     )
 
 

@@ -60,3 +60,18 @@ def test_counts_sum_to_gold_rows(spark, odd):
     assert sum(r["count"] for r in layers.age_sex_counts(gold).collect()) == n
     assert sum(r.TOTAL for r in layers.profile_counts_by_name(gold).collect()) == n
     assert sum(r["count"] for r in layers.profile_counts_by_code(gold).collect()) == n
+
+
+def test_ordered_positions_split_a_hot_key_and_match_a_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from examlake.operators.ranking import ordered_positions
+
+    # Made-up rows: one key holds most rows, others hold one or two; NULL keys included.
+    rows = [("hot", i, i % 7) for i in range(3000)] + [("a", 1, 5), ("a", 2, 3), ("b", 9, 9), (None, 4, 4), (None, 2, 8)]
+    df = spark.createDataFrame(rows, "k string, t int, v int")
+    got = ordered_positions(df, ["k"], ["t"], "v", partitions=13).collect()
+    w = Window.partitionBy("k").orderBy("t")
+    expected = df.select("k", "t", "v", F.row_number().over(w).alias("p"), F.lead("v").over(w).alias("nx")).collect()
+    assert normalise([(r.k, r.t, r.v, r["__position"], r["__next"]) for r in got]) == normalise([tuple(r) for r in expected])
