@@ -12,6 +12,7 @@ it is size-checked and becomes a shuffle join once the revisions grow.
 from __future__ import annotations
 
 import datetime
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,16 +104,17 @@ def unmatched_revisions(in_force: DataFrame, bronze: DataFrame) -> DataFrame:
 
 
 def merge_into_table(
-    spark: SparkSession, database: str, table: str, location: str, in_force: DataFrame,
+    spark: SparkSession, database: str, table: str, versions_root: str, in_force: DataFrame,
     id_col: str, year: Column, partitioned_by: list[str] | None = None, fmt: str = storage.DEFAULT_FORMAT,
 ) -> str:
-    """Upsert the revisions in force into a published table, copy-on-write.
+    """Upsert the revisions in force into a published table, copy-on-write; returns the new location.
 
-    The merged rows are written to a new version folder beside the current one and
+    The merged rows are written to a new version folder under ``versions_root`` and
     the catalog name is pointed at it, so readers see the old or the new table,
     never a half-written one, and the rows being rewritten are never deleted while
     they are read. Applying the same revisions again yields the same rows.
     """
+    location = f"{versions_root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
     current = catalog.read_catalog_table(spark, database, table)
     merged = apply_revisions(current, in_force, id_col, year).drop("revised_areas").select(*current.columns)
     if partitioned_by:
@@ -182,10 +184,10 @@ def apply_score_revisions(spark: SparkSession, folder: str) -> DataFrame:
     lake = layers.Lake(fresh_location(spark, "revised"), fresh_database_name())
     for e in EDITIONS:
         layers.store_silver(spark, bronze, e, lake)
-        merge_into_table(spark, lake.database, f"enem_{e}", lake.silver_path(e) + "_revised", in_force,
+        merge_into_table(spark, lake.database, f"enem_{e}", lake.silver_path(e) + "_versions", in_force,
                          "NU_INSCRICAO", F.col("NU_ANO"))
     layers.store_gold(spark, storage.read_path(spark, lake.silver_path("2022"), lake.fmt), lake)
-    merge_into_table(spark, lake.database, layers.GOLD_TABLE, lake.gold_path + "_revised", in_force,
+    merge_into_table(spark, lake.database, layers.GOLD_TABLE, lake.gold_path + "_versions", in_force,
                      "INSCRICAO", F.col("NU_ANO"), ["YEAR"])
     storage.overwrite_schema(unmatched_revisions(in_force, bronze), f"{lake.root}/unmatched_revisions", lake.fmt)
     return applied_scores(bronze, in_force)

@@ -136,3 +136,19 @@ def test_reader_keeps_extra_columns_and_reads_header_only_files(spark, tmp_path)
     assert extra.columns[-1] == "TP_LINGUA" and extra.first().TP_FAIXA_ETARIA == "01"
     empty = read_delimited(spark, _write(tmp_path / "h" / "f.csv", HEADER + "\n"))
     assert empty.columns == HEADER.split(";") and empty.count() == 0
+
+
+def test_reapplying_revisions_changes_nothing(spark, odd, tmp_path):
+    from examlake.plans import revisions
+
+    bronze = spark.read.parquet(f"{odd}/exam_candidates.parquet")
+    in_force = revisions.latest_score_revisions(spark.read.parquet(f"{odd}/score_revisions.parquet"))
+    lake = layers.Lake(str(tmp_path / "lake"), "reapply_db")
+    layers.store_silver(spark, bronze, "2022", lake)
+    root = str(tmp_path / "versions")
+    revisions.merge_into_table(spark, lake.database, "enem_2022", root, in_force, "NU_INSCRICAO", F.col("NU_ANO"))
+    once = normalise(spark.table("reapply_db.enem_2022").collect())
+    revisions.merge_into_table(spark, lake.database, "enem_2022", root, in_force, "NU_INSCRICAO", F.col("NU_ANO"))
+    assert normalise(spark.table("reapply_db.enem_2022").collect()) == once
+    expected = revisions.apply_revisions(layers.silver(bronze, "2022"), in_force).drop("revised_areas")
+    assert once == normalise(expected.collect())
