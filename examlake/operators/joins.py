@@ -21,10 +21,11 @@ def lookup_join(
 ) -> DataFrame:
     """Join a large table with a lookup table, broadcasting the lookup only if it is small.
 
-    The lookup's row count is measured first (one cheap job over a small or
-    aggregated table); over the limit, a shuffle join is used instead, so a lookup
-    that grows with the data can never exhaust executor memory.
+    The lookup's rows are counted first, stopping as soon as the limit is passed
+    (one cheap job over a small or aggregated table); over the limit, a shuffle
+    join is used instead, so a lookup that grows with the data can never exhaust
+    executor memory.
     """
-    n = small.count()
+    n = small.limit(max_rows + 1).count()
     side = F.broadcast(small) if n <= max_rows else small
     return big.join(side, on=on, how=how)

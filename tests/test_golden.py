@@ -76,3 +76,23 @@ def test_rerun_gives_the_same_tables(spark, lake_and_means, tmp_path):
                                           "2021": str(lake.root).rsplit("/", 1)[0] + "/bronze/2021"}, lake)
     assert normalise(again.collect()) == before
     assert spark.table("golden_db.enem_gold").count() == 8
+
+
+def test_restart_after_a_stop_equals_a_clean_run(spark, sf001, tmp_path):
+    path = f"{sf001}/exam_candidates.parquet"
+    files = {"2021": path, "2022": path}
+    clean = layers.Lake(str(tmp_path / "clean"), "restart_clean_db")
+    layers.refresh_layers(spark, files, clean, bronze_format="parquet")
+    stopped = layers.Lake(str(tmp_path / "stopped"), "restart_stopped_db")
+    # A run that stopped after writing the first silver table and half of gold's inputs.
+    bronze = spark.read.parquet(path)
+    layers.store_silver(spark, bronze, "2021", stopped)
+    layers.store_gold(spark, layers.silver(bronze, "2021"), stopped)
+    layers.refresh_layers(spark, files, stopped, bronze_format="parquet")
+    for table in ("enem_2021", "enem_2022", "enem_gold", "enem_faixa_etaria_agg"):
+        a = spark.table(f"restart_clean_db.{table}")
+        b = spark.table(f"restart_stopped_db.{table}").select(*a.columns)
+        assert normalise(a.collect()) == normalise(b.collect()), table
+    from examlake.sources import storage
+    assert normalise(storage.read_path(spark, clean.means_path).collect()) == normalise(
+        storage.read_path(spark, stopped.means_path).collect())

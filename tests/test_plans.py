@@ -75,3 +75,19 @@ def test_ordered_positions_split_a_hot_key_and_match_a_window(spark):
     w = Window.partitionBy("k").orderBy("t")
     expected = df.select("k", "t", "v", F.row_number().over(w).alias("p"), F.lead("v").over(w).alias("nx")).collect()
     assert normalise([(r.k, r.t, r.v, r["__position"], r["__next"]) for r in got]) == normalise([tuple(r) for r in expected])
+
+
+def test_lookup_join_broadcasts_only_under_its_limit(spark):
+    from examlake.operators.joins import lookup_join
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).selectExpr("id % 10 AS k", "id")
+        small = spark.range(10).selectExpr("id AS k", "id * 2 AS v")
+        under = lookup_join(big, small, on="k", how="inner")
+        over = lookup_join(big, small, on="k", how="inner", max_rows=5)
+        assert "BroadcastHashJoin" in plan_of(under)
+        assert "BroadcastHashJoin" not in plan_of(over)
+        assert normalise(under.collect()) == normalise(over.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
