@@ -72,6 +72,25 @@ def write_delimited(df: DataFrame, path: str, sep: str = ";", encoding: str = "U
     )
 
 
+def read_delivered_files(spark: SparkSession, path: str, encoding: str = "UTF-8", glob: str | None = None) -> DataFrame:
+    """Physical lines of delivered files: file name, 1-based line number and text.
+
+    Each file is read whole (Spark's ``binaryFile`` source, so a file must stay
+    under 2 GB), decoded with ``encoding`` and split on line feeds; a final line
+    feed does not make an extra empty line. The result has the columns of the
+    delivered-line table that ``parse_lines`` reads.
+    """
+    reader = spark.read.format("binaryFile")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    files = reader.load(path).select(
+        F.element_at(F.split(F.col("path"), "/"), -1).alias("NO_ARQUIVO"),
+        F.decode(F.col("content"), encoding).alias("__text"),
+    )
+    lines = files.select("NO_ARQUIVO", F.posexplode(F.split(F.regexp_replace("__text", "\n$", ""), "\n", -1)))
+    return lines.select("NO_ARQUIVO", (F.col("pos") + 1).cast("bigint").alias("NU_LINHA"), F.col("col").alias("TX_LINHA"))
+
+
 def _strip_cr(c: Column) -> Column:
     return F.regexp_replace(c, "\r$", "")
 

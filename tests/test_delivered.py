@@ -117,3 +117,29 @@ def test_restart_after_partial_add_adds_nothing_twice(spark, sf01, tmp_path):
     after = {(r.NU_ANO, r.source): r.rows for r in tables.source_counts(spark).collect()}
     fresh = delivered.append_delivered_files_to_silver(spark, sf01)
     assert after == {(r.NU_ANO, r.source): r.rows for r in fresh.collect()}
+
+
+def test_reading_delivered_files_gives_the_line_table(spark, sf01, tmp_path):
+    from examlake.sources.delimited import read_delivered_files
+
+    rows = duckdb.sql(f"SELECT * FROM read_parquet('{sf01}/exam_lines.parquet') ORDER BY NO_ARQUIVO, NU_LINHA").fetchall()
+    files = {}
+    for name, n, text in rows:
+        files.setdefault(name, []).append(text)
+    for name, lines in files.items():
+        (tmp_path / "utf8").mkdir(exist_ok=True)
+        (tmp_path / "utf8" / name).write_bytes(("\n".join(lines) + "\n").encode("utf-8"))
+    got = read_delivered_files(spark, str(tmp_path / "utf8"))
+    assert sorted(map(tuple, got.collect())) == sorted(rows)
+
+
+def test_reading_latin1_files(spark, tmp_path):
+    from examlake.sources.delimited import parse_lines, read_delivered_files
+
+    # A made-up delivered file in ISO-8859-1 with a quoted name holding the separator.
+    text = "NU_INSCRICAO;NO_MUNICIPIO_PROVA\r\n001;\"São João; Norte\"\r\n002;Belém\r\n"
+    (tmp_path / "f.csv").write_bytes(text.encode("latin-1"))
+    lines = read_delivered_files(spark, str(tmp_path), encoding="ISO-8859-1")
+    records = parse_lines(lines, ["NU_INSCRICAO", "NO_MUNICIPIO_PROVA"]).collect()
+    parsed = {r.NU_INSCRICAO: r.NO_MUNICIPIO_PROVA for r in records}
+    assert parsed == {"001": "São João; Norte", "002": "Belém"}
