@@ -32,7 +32,7 @@ from examlake.functions.scores import mean_from_parts, reads_as_decimal, score_d
 from examlake.operators.joins import lookup_join
 from examlake.operators.partitioning import spread
 from examlake.operators.relational import group_count
-from examlake.session import ensure_library_on_workers
+from examlake.session import ensure_checkpoint_dir, ensure_library_on_workers
 from examlake.sources.tables import candidates, test_items
 
 ANSWERS = "TX_RESPOSTAS_MT"
@@ -373,6 +373,10 @@ def rasch_item_calibration(bronze: DataFrame, items: DataFrame) -> DataFrame:
     per_pos = exploded.groupBy("NU_ANO", BOOKLET, (F.col("__p0") + 1).alias("__pos"), "score").agg(
         F.sum("__x").alias("correct"), F.count(F.lit(1)).alias("responders")
     )
+    # At most editions x booklets x positions x (positions + 1) rows, feeding three
+    # branches: checkpointed once so the answer sheets are scanned once.
+    ensure_checkpoint_dir(bronze.sparkSession)
+    per_pos = per_pos.checkpoint(eager=True)
     by_item = lookup_join(per_pos, kept, on=[BOOKLET, "__pos"], how="inner").groupBy("NU_ANO", "CO_ITEM", "score").agg(
         F.sum("correct").alias("correct"), F.sum("responders").alias("responders")
     )
