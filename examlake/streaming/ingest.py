@@ -25,7 +25,10 @@ def bronze_stream(
     """Bronze records arriving as files in ``source_dir`` (optionally only names matching ``glob``)."""
     reader = spark.readStream.format(fmt).schema(string_schema(CANDIDATE_COLUMNS))
     if fmt == "csv":
-        reader = reader.option("header", "true").option("sep", ";")
+        reader = (
+            reader.option("header", "true").option("sep", ";").option("quote", '"').option("escape", '"')
+            .option("encoding", "UTF-8")
+        )
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files:

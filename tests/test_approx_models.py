@@ -122,3 +122,24 @@ def test_clusters_assign_every_municipality_once(spark, sf01):
     pdf = models.municipality_score_clusters_job(spark, sf01).toPandas()
     assert pdf.CO_MUNICIPIO_PROVA.is_unique
     assert set(pdf.CLUSTER) <= set(range(5)) and pdf.candidates.min() >= 30
+
+
+def test_municipality_residuals_match_least_squares(spark, sf01):
+    rows = q(sf01, f"SELECT CO_MUNICIPIO_PROVA, Q006, TP_ESCOLA, Q025, {SCORE.format(c='NU_NOTA_MT')} FROM c "
+                   "WHERE NU_ANO = '2022' AND Q006 BETWEEN 'A' AND 'Q' AND length(Q006) = 1 "
+                   "AND TP_ESCOLA IN ('1','2','3') AND Q025 IN ('A','B')")
+    rows = [r for r in rows if r[4] is not None]
+    terms = sorted({f"Q006={r[1]}" for r in rows} - {"Q006=A"}) + sorted({f"TP_ESCOLA={r[2]}" for r in rows} - {"TP_ESCOLA=1"}) \
+        + sorted({f"Q025={r[3]}" for r in rows} - {"Q025=A"})
+    x = np.array([[1.0] + [float(t in (f"Q006={a}", f"TP_ESCOLA={b}", f"Q025={c}")) for t in terms] for _, a, b, c, _ in rows])
+    y = np.array([r[4] for r in rows])
+    coef, *_ = np.linalg.lstsq(x, y, rcond=None)
+    resid = y - x @ coef
+    by = {}
+    for (code, *_), e in zip(rows, resid):
+        by.setdefault(code, []).append(e)
+    expected = {k: (len(v), float(np.mean(v))) for k, v in by.items() if len(v) >= 30}
+    got = {r.CO_MUNICIPIO_PROVA: (r.candidates, r.MEAN_RESIDUAL) for r in models.municipality_math_residuals_job(spark, sf01).collect()}
+    assert got.keys() == expected.keys()
+    for k, (n, m) in expected.items():
+        assert got[k][0] == n and abs(got[k][1] - m) < 1e-6

@@ -72,3 +72,15 @@ def test_watermark_drops_rows_that_arrive_too_late(spark, tmp_path):
         path = sr.run_hourly_counts(spark, str(src / "*"), root, max_files=1, watermark="1 day")
     got = {(r.window_start, r.SG_AREA): r.revisions for r in spark.read.parquet(path).collect()}
     assert got.get((dt.datetime(2022, 3, 1, 10, 0), "MT")) == 1
+
+
+def test_silver_ingest_from_delimited_landing_files(spark, sf001, tmp_path):
+    from examlake.sources.delimited import write_delimited
+
+    bronze = spark.read.parquet(f"{sf001}/exam_candidates.parquet")
+    write_delimited(bronze, str(tmp_path / "landing"))
+    root = str(tmp_path / "lake")
+    for edition in ("2021", "2022"):
+        ingest.start_silver_ingest(ingest.bronze_stream(spark, str(tmp_path / "landing"), fmt="csv"), root, edition).awaitTermination()
+    _, expected = duck(sf001, oracles.statement("streaming_silver_ingest"))
+    assert_same_rows(ingest.silver_summary(spark, root).collect(), expected)
