@@ -55,7 +55,10 @@ def latest_score_revisions(revisions: DataFrame) -> DataFrame:
 
 
 def received_by(revisions: DataFrame, cutoff: datetime.datetime) -> DataFrame:
-    return revisions.where(F.col("DT_RECEBIDO") <= F.lit(cutoff).cast("timestamp_ntz"))
+    """Revisions received at or before ``cutoff``, a wall-clock time like the feed's own."""
+    # A text literal cast to TIMESTAMP_NTZ does not depend on any time zone.
+    limit = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    return revisions.where(F.col("DT_RECEBIDO") <= limit)
 
 
 def in_force_by_record(in_force: DataFrame) -> DataFrame:

@@ -91,3 +91,15 @@ def test_lookup_join_broadcasts_only_under_its_limit(spark):
         assert normalise(under.collect()) == normalise(over.collect())
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_arrival_cutoff_does_not_depend_on_the_session_time_zone(spark, odd):
+    from examlake.plans import revisions
+
+    base = normalise(revisions.scores_as_of_arrival(spark, odd).collect())
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        assert normalise(revisions.scores_as_of_arrival(spark, odd).collect()) == base
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
