@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.codebooks import (
-    CANDIDATE_COLUMNS,
     EDITIONS,
     GOLD_EDITION,
     GOLD_RENAMES,
@@ -40,7 +39,7 @@ from examlake.operators.relational import (
 )
 from examlake.session import fresh_database_name, fresh_location
 from examlake.sources import catalog, storage
-from examlake.sources.delimited import read_delimited, string_schema
+from examlake.sources.delimited import read_delimited
 from examlake.sources.tables import candidates
 
 DATABASE = "enem"
@@ -398,11 +397,6 @@ def publish_catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def edition_csv_schema():
-    """Declared all-string schema of a bronze edition file."""
-    return string_schema(CANDIDATE_COLUMNS)
-
-
 # --------------------------------------------------------------------------- typed silver
 
 
