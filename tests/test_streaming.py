@@ -28,6 +28,8 @@ def test_silver_ingest_restart_is_exactly_once(spark, sf01, tmp_path):
     ingest.run_silver_ingest(spark, str(src / "*"), root)
     _, expected = duck(sf01, oracles.statement("streaming_silver_ingest"))
     assert_same_rows(ingest.silver_summary(spark, root).collect(), expected)
+    silver_2022 = bronze.where("NU_ANO = '2022' AND NU_NOTA_REDACAO IS NOT NULL")
+    assert_same_rows(ingest.read_edition(spark, root, "2022").collect(), silver_2022.collect())
 
 
 def test_in_force_upsert_over_micro_batches(spark, odd, tmp_path):
@@ -80,7 +82,6 @@ def test_silver_ingest_from_delimited_landing_files(spark, sf001, tmp_path):
     bronze = spark.read.parquet(f"{sf001}/exam_candidates.parquet")
     write_delimited(bronze, str(tmp_path / "landing"))
     root = str(tmp_path / "lake")
-    for edition in ("2021", "2022"):
-        ingest.start_silver_ingest(ingest.bronze_stream(spark, str(tmp_path / "landing"), fmt="csv"), root, edition).awaitTermination()
+    ingest.run_silver_ingest(spark, str(tmp_path / "landing"), root, fmt="csv")
     _, expected = duck(sf001, oracles.statement("streaming_silver_ingest"))
     assert_same_rows(ingest.silver_summary(spark, root).collect(), expected)
