@@ -87,18 +87,19 @@ _SHIPPED: set[str] = set()
 
 
 def ensure_library_on_workers(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (for Pandas UDFs), once per application.
+    """Make this package importable by local Python workers (for Pandas UDFs), once per application.
 
-    A cluster normally installs the package on every node or passes it with
-    ``--py-files``; when the workers cannot import it, a zip of it is placed in
-    the shared folder and added to the context.
+    On a cluster the package is installed on every node or passed with
+    ``--py-files``; nothing is done there. A local session whose workers start
+    elsewhere gets a zip of the package, written under the shared folder.
     """
     try:
-        app = spark.sparkContext.applicationId
+        sc = spark.sparkContext
+        app = sc.applicationId
     except Exception:
         # Spark Connect sessions ship Python code with their own artifact mechanism.
         return
-    if app in _SHIPPED:
+    if app in _SHIPPED or not _is_local(spark):
         return
     _SHIPPED.add(app)
     import importlib.util
@@ -110,12 +111,10 @@ def ensure_library_on_workers(spark: SparkSession) -> None:
     target = fresh_location(spark, "pylib")
     local = target[len("file:"):] if target.startswith("file:") else target
     if "://" in local:
-        staging = tempfile.mkdtemp(prefix="examlake-pylib-")
-        archive = shutil.make_archive(os.path.join(staging, "examlake"), "zip", here.parent, "examlake")
-    else:
-        os.makedirs(local, exist_ok=True)
-        archive = shutil.make_archive(os.path.join(local, "examlake"), "zip", here.parent, "examlake")
-    spark.sparkContext.addPyFile(archive)
+        return
+    os.makedirs(local, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(local, "examlake"), "zip", here.parent, "examlake")
+    sc.addPyFile(archive)
 
 
 def _workers_see(package_dir: Path) -> bool:
