@@ -96,3 +96,23 @@ def test_restart_after_a_stop_equals_a_clean_run(spark, sf001, tmp_path):
     from examlake.sources import storage
     assert normalise(storage.read_path(spark, clean.means_path).collect()) == normalise(
         storage.read_path(spark, stopped.means_path).collect())
+
+
+def test_variant_rows_with_unreadable_year_score_and_padded_age(spark, tmp_path):
+    # Made-up variant rows: a year written 'abc', a score written 'abc' and an age code '01'.
+    header = EDGE.splitlines()[0]
+    rows = [
+        "101;2022;01;F;2;2;101;São Paulo;SP;500.0;600.0;abc;700.0;800",
+        "102;2022;1;F;2;2;101;São Paulo;SP;501.0;601.0;551.0;701.0;600",
+        "103;abc;1;F;2;2;101;São Paulo;SP;501.0;601.0;551.0;701.0;600",
+    ]
+    path = tmp_path / "bronze" / "f.csv"
+    path.parent.mkdir(parents=True)
+    path.write_text("\n".join([header, *rows]) + "\n", encoding="utf-8")
+    lake = layers.Lake(str(tmp_path / "lake"), "variant_db")
+    means = {r.UF_PROVA: r for r in layers.refresh_layers(spark, {"2022": str(path.parent)}, lake).collect()}
+    # 'abc' as a year belongs to no edition; 'abc' as a score is present but left out of its mean.
+    assert spark.table("variant_db.enem_2022").count() == 2
+    assert means["SP"].MEDIA_LINGUAGEM_CODIGOS == 551.0 and means["SP"].MEDIA_CIENCIA_NATUREZA == 500.5
+    ages = {r.FAIXA_ETARIA: r["count"] for r in spark.table("variant_db.enem_faixa_etaria_agg").collect()}
+    assert ages == {"01": 1, "Menor de 17 anos": 1}
