@@ -152,3 +152,17 @@ def test_reapplying_revisions_changes_nothing(spark, odd, tmp_path):
     assert normalise(spark.table("reapply_db.enem_2022").collect()) == once
     expected = revisions.apply_revisions(layers.silver(bronze, "2022"), in_force).drop("revised_areas")
     assert once == normalise(expected.collect())
+
+
+def test_register_repoints_a_name_that_shows_other_files(spark, bronze, tmp_path):
+    db = "repoint_db"
+    catalog.create_database(spark, db)
+    first, second = str(tmp_path / "a"), str(tmp_path / "b")
+    storage.overwrite(layers.silver(bronze, "2021"), first)
+    storage.overwrite(layers.silver(bronze, "2022"), second)
+    catalog.register_table(spark, db, "t", first)
+    catalog.register_table(spark, db, "t", first)
+    assert {r.NU_ANO for r in catalog.read_catalog_table(spark, db, "t").collect()} == {"2021"}
+    catalog.register_table(spark, db, "t", second)
+    assert {r.NU_ANO for r in catalog.read_catalog_table(spark, db, "t").collect()} == {"2022"}
+    assert os.path.exists(first)
