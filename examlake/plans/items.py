@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
@@ -440,3 +440,23 @@ def booklet_balance(bronze: DataFrame, items: DataFrame) -> DataFrame:
 
 
 booklet_balance_job = _over_items(booklet_balance)
+
+
+def booklet_distribution_by_state(bronze: DataFrame, items: DataFrame) -> DataFrame:
+    """Answer sheets per edition, state and booklet code, with the booklet's share of the state.
+
+    Booklets are handed out in rotation, so each state should show every booklet
+    of its edition in similar shares; a missing booklet or an unknown code stands
+    out. The share is taken within the aggregated table (a few booklets per state).
+    """
+    sheets = answered(bronze).groupBy("NU_ANO", "SG_UF_PROVA", BOOKLET).agg(F.count(F.lit(1)).alias("sheets"))
+    colours = items.groupBy(F.col("CO_PROVA").cast("string").alias(BOOKLET)).agg(F.first("TX_COR").alias("TX_COR"))
+    with_colour = lookup_join(sheets, colours, on=BOOKLET, how="left")
+    state = Window.partitionBy("NU_ANO", "SG_UF_PROVA")
+    return with_colour.select(
+        "NU_ANO", "SG_UF_PROVA", BOOKLET, "TX_COR", "sheets",
+        (F.col("sheets") / F.sum("sheets").over(state)).alias("SHARE"),
+    )
+
+
+booklet_distribution_by_state_job = _over_items(booklet_distribution_by_state)
