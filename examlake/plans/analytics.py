@@ -54,11 +54,13 @@ def complete(df: DataFrame) -> DataFrame:
 
 
 def state_score_means_by_year(bronze: DataFrame) -> DataFrame:
+    """Candidates and exact rounded mean of each area per edition and state; each area over its own readable scores."""
     means = {name: score_decimal(c) for name, c in AREA_MEAN_NAMES.items()}
     return exact_group_means(scored(bronze), ["YEAR", "SG_UF_PROVA"], means, {"candidates": F.count(F.lit(1))})
 
 
 def municipality_score_means(bronze: DataFrame) -> DataFrame:
+    """Candidates and exact rounded math and essay means per edition and test municipality code."""
     means = {"MEDIA_MT": score_decimal("NU_NOTA_MT"), "MEDIA_REDACAO": score_decimal("NU_NOTA_REDACAO")}
     return exact_group_means(scored(bronze), ["YEAR", "CO_MUNICIPIO_PROVA"], means, {"candidates": F.count(F.lit(1))})
 
@@ -71,6 +73,7 @@ def school_type_score_means(bronze: DataFrame) -> DataFrame:
 
 
 def age_band_score_means(bronze: DataFrame) -> DataFrame:
+    """Exact rounded area means per age band label over the complete 2022 score rows."""
     rows = complete_scores(candidate_scores(gold_from_bronze(bronze)))
     cols = {
         "MEDIA_CN": "NOTA_CIENCIA_NATUREZA",
@@ -84,6 +87,7 @@ def age_band_score_means(bronze: DataFrame) -> DataFrame:
 
 
 def sex_score_means(bronze: DataFrame) -> DataFrame:
+    """Candidates and exact rounded math and essay means per edition, state and sex (case kept)."""
     means = {"MEDIA_MT": score_decimal("NU_NOTA_MT"), "MEDIA_REDACAO": score_decimal("NU_NOTA_REDACAO")}
     return exact_group_means(
         scored(bronze), ["YEAR", "SG_UF_PROVA", "TP_SEXO"], means, {"candidates": F.count(F.lit(1))}
@@ -106,6 +110,7 @@ def income_score_means(bronze: DataFrame) -> DataFrame:
 
 
 def internet_access_gap(bronze: DataFrame) -> DataFrame:
+    """Mean math score with and without home internet per edition and state, and their difference."""
     rows = with_year(bronze).where(reads_as_decimal("NU_NOTA_MT")).withColumn("__mt", score_decimal("NU_NOTA_MT"))
     has, hasnt = F.col("Q025") == "B", F.col("Q025") == "A"
     g = rows.groupBy("YEAR", "SG_UF_PROVA").agg(
@@ -123,11 +128,13 @@ def internet_access_gap(bronze: DataFrame) -> DataFrame:
 
 
 def essay_score_distribution(bronze: DataFrame) -> DataFrame:
+    """Candidates per edition and integer essay score."""
     essay = score_decimal("NU_NOTA_REDACAO").try_cast("int")
     return group_count(scored(bronze).withColumn("ESSAY", essay), ["YEAR", "ESSAY"], "candidates")
 
 
 def essay_status_counts(bronze: DataFrame) -> DataFrame:
+    """Essay status counts and zero scores per edition and state, among those present on day one."""
     rows = with_year(bronze).where(F.col("TP_PRESENCA_LC") == "1")
     return rows.groupBy("YEAR", "SG_UF_PROVA", "TP_STATUS_REDACAO").agg(
         F.count(F.lit(1)).alias("candidates"),
@@ -136,6 +143,7 @@ def essay_status_counts(bronze: DataFrame) -> DataFrame:
 
 
 def attendance_rates_by_state(bronze: DataFrame) -> DataFrame:
+    """Registrations, absences per exam day, eliminations and absence rates per edition and state."""
     presences = ["TP_PRESENCA_CN", "TP_PRESENCA_CH", "TP_PRESENCA_LC", "TP_PRESENCA_MT"]
     eliminated = F.lit(False)
     for p in presences:
@@ -157,6 +165,7 @@ def _math_rows(bronze: DataFrame) -> DataFrame:
 
 
 def math_quantiles_by_state(bronze: DataFrame) -> DataFrame:
+    """Exact nearest-rank quartiles, minimum and maximum of the math score per edition and state."""
     q = nearest_rank_quantiles(_math_rows(bronze), ["YEAR", "SG_UF_PROVA"], "__mt", {"P25": 0.25, "P50": 0.5, "P75": 0.75})
     return q.select(
         "YEAR", "SG_UF_PROVA", "n",
@@ -183,6 +192,7 @@ def top_municipalities_by_math(bronze: DataFrame, top: int = 5, min_candidates:
 
 
 def candidate_rank_in_state(bronze: DataFrame) -> DataFrame:
+    """Each scored record with its math rank (ties share) and percentile within edition and state."""
     rows = _math_rows(bronze).select("NU_INSCRICAO", "YEAR", "SG_UF_PROVA", "__mt")
     ranked = rank_descending(rows, ["YEAR", "SG_UF_PROVA"], "__mt")
     pct = F.when(F.col("n") == 1, F.lit(0.0)).otherwise((F.col("RANK") - 1) / (F.col("n") - 1))
@@ -193,6 +203,7 @@ def candidate_rank_in_state(bronze: DataFrame) -> DataFrame:
 
 
 def score_histogram(bronze: DataFrame, width: int = 50) -> DataFrame:
+    """Records per edition, area and score bin of ``width`` points (1000 falls in the last bin)."""
     pairs = ", ".join(f"'{a}', {c}" for a, c in SCORE_COLUMNS.items())
     long = with_year(bronze).select("YEAR", F.expr(f"stack({len(SCORE_COLUMNS)}, {pairs}) AS (area, score)"))
     v = score_decimal("score")
@@ -203,6 +214,7 @@ def score_histogram(bronze: DataFrame, width: int = 50) -> DataFrame:
 
 
 def score_correlation_by_state(bronze: DataFrame) -> DataFrame:
+    """Pearson correlation of math and natural sciences scores per edition and state."""
     rows = with_year(bronze).where(reads_as_decimal("NU_NOTA_MT") & reads_as_decimal("NU_NOTA_CN"))
     x, y = score_double("NU_NOTA_MT"), score_double("NU_NOTA_CN")
     g = rows.groupBy("YEAR", "SG_UF_PROVA").agg(
@@ -214,6 +226,7 @@ def score_correlation_by_state(bronze: DataFrame) -> DataFrame:
 
 
 def math_zscores(bronze: DataFrame) -> DataFrame:
+    """Each scored record's math score standardised by its edition's population mean and deviation."""
     rows = _math_rows(bronze).withColumn("NOTA_MT", F.col("__mt").cast("double"))
     stats = rows.groupBy("YEAR").agg(F.avg("NOTA_MT").alias("__mean"), F.stddev_pop("NOTA_MT").alias("__sd"))
     # At most one statistics row per edition.
@@ -223,6 +236,7 @@ def math_zscores(bronze: DataFrame) -> DataFrame:
 
 
 def edition_comparison_by_state(bronze: DataFrame) -> DataFrame:
+    """Exact rounded essay mean of each edition per state and their difference; states of one edition kept."""
     rows = with_year(bronze).where(reads_as_decimal("NU_NOTA_REDACAO")).withColumn("__e", score_decimal("NU_NOTA_REDACAO"))
     y21, y22 = F.col("YEAR") == 2021, F.col("YEAR") == 2022
     g = rows.groupBy("SG_UF_PROVA").agg(
@@ -238,6 +252,7 @@ def edition_comparison_by_state(bronze: DataFrame) -> DataFrame:
 
 
 def candidate_counts_rollup(bronze: DataFrame) -> DataFrame:
+    """Candidates per edition, state and school type with state, edition and grand subtotals (LEVEL 0-3)."""
     g = scored(bronze).rollup("YEAR", "SG_UF_PROVA", "TP_ESCOLA").agg(
         F.count(F.lit(1)).alias("candidates"), F.grouping_id().alias("__gid")
     )
@@ -291,6 +306,7 @@ def official_state_means(bronze: DataFrame) -> DataFrame:
 
 
 def layer_reconciliation(bronze: DataFrame) -> DataFrame:
+    """Bronze, no-essay, silver and gold record counts per year text, to check a refresh."""
     essay = F.col("NU_NOTA_REDACAO").isNotNull()
     in_edition = F.col("NU_ANO").isin(*EDITIONS)
     return bronze.groupBy("NU_ANO").agg(

@@ -31,12 +31,14 @@ def _editions(df: DataFrame) -> DataFrame:
 
 
 def approx_distinct_candidates_by_state(bronze: DataFrame) -> DataFrame:
+    """Estimated distinct registration ids per edition and state (HyperLogLog++, 1% relative error)."""
     return _editions(bronze).groupBy("NU_ANO", "SG_UF_PROVA").agg(
         F.approx_count_distinct("NU_INSCRICAO", DISTINCT_RSD).cast("double").alias("ids_estimate")
     )
 
 
 def approx_math_quantiles_by_state(bronze: DataFrame) -> DataFrame:
+    """Approximate math quartiles per edition and state, rank error at most n/10000."""
     rows = _editions(bronze).where(reads_as_decimal("NU_NOTA_MT"))
     mt = score_decimal("NU_NOTA_MT").cast("double")
     g = rows.groupBy("NU_ANO", "SG_UF_PROVA").agg(
@@ -57,6 +59,7 @@ def heavy_hitter_municipalities(bronze: DataFrame, share: float = 0.01) -> DataF
 
 
 def approx_distinct_answer_patterns(bronze: DataFrame) -> DataFrame:
+    """Sheets and estimated distinct answer strings per edition and booklet."""
     return bronze.where(F.col("TX_RESPOSTAS_MT").isNotNull()).groupBy("NU_ANO", "CO_PROVA_MT").agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("TX_RESPOSTAS_MT", DISTINCT_RSD).cast("double").alias("patterns_estimate"),
@@ -64,6 +67,7 @@ def approx_distinct_answer_patterns(bronze: DataFrame) -> DataFrame:
 
 
 def approx_essay_median_by_municipality(bronze: DataFrame) -> DataFrame:
+    """Approximate median essay score per edition and municipality, rank error at most n/10000."""
     rows = _editions(bronze).where(reads_as_decimal("NU_NOTA_REDACAO"))
     essay = score_decimal("NU_NOTA_REDACAO").cast("double")
     return rows.groupBy("NU_ANO", "CO_MUNICIPIO_PROVA").agg(
@@ -110,6 +114,7 @@ def stratified_sample(
 
 
 def stratified_candidate_sample(bronze: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Exactly ceil(fraction x m) scored records from each (edition, state) stratum of m records."""
     rows = _editions(bronze).where(F.col("NU_NOTA_REDACAO").isNotNull()).select(*CANDIDATE_COLUMNS)
     return stratified_sample(
         rows, ["NU_ANO", "SG_UF_PROVA"], fraction, seed,

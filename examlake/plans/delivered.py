@@ -29,6 +29,7 @@ SILVER_COLUMNS = CANDIDATE_COLUMNS + [c for c in DELIVERED_COLUMNS if c not in C
 
 
 def parse_delivered_files(lines: DataFrame) -> DataFrame:
+    """Records of every delivered file, columns matched by header name."""
     return parse_lines(lines, DELIVERED_COLUMNS)
 
 

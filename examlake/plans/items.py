@@ -93,6 +93,7 @@ def scored_answers(bronze: DataFrame, items: DataFrame, how: str = "left") -> Da
 
 
 def correct_answers_math(bronze: DataFrame, items: DataFrame) -> DataFrame:
+    """Correct, blank and double-marked answers of each answer sheet against its booklet key."""
     s = scored_answers(bronze, items)
     return s.select("NU_INSCRICAO", "NU_ANO", BOOKLET, "ACERTOS", "BRANCOS", "DUPLAS", "ITENS")
 
@@ -117,6 +118,7 @@ def option_counts(bronze: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def item_difficulty_stats(bronze: DataFrame, items: DataFrame) -> DataFrame:
+    """Per item, pooled over booklets: sheets that saw it, correct and blank answers, share correct."""
     chosen = lookup_join(option_counts(bronze, items), _position_items(items), on=[BOOKLET, "__pos"], how="inner")
     g = chosen.groupBy("CO_ITEM").agg(
         F.first("IN_ITEM_ABAN").alias("IN_ITEM_ABAN"),
@@ -132,6 +134,7 @@ def item_difficulty_stats(bronze: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def answer_option_distribution(bronze: DataFrame, items: DataFrame) -> DataFrame:
+    """How often each option was chosen per item, and whether it is the key."""
     counts = option_counts(bronze, items).where(F.col("OPCAO") != "")
     chosen = lookup_join(counts, _position_items(items), on=[BOOKLET, "__pos"], how="inner")
     g = chosen.groupBy("CO_ITEM", "OPCAO").agg(F.sum("__n").cast("bigint").alias("chosen"), F.first("TX_GABARITO").alias("__key"))
@@ -185,6 +188,7 @@ def identical_answer_patterns(bronze: DataFrame, max_blanks: int = 5) -> DataFra
 
 
 def skill_mastery_by_state(bronze: DataFrame, items: DataFrame) -> DataFrame:
+    """Answers and share correct per edition, state and skill, over kept items."""
     rows = _flag_rows(bronze, items, extra=("NU_ANO", "SG_UF_PROVA"))
     exploded = rows.select("NU_ANO", "SG_UF_PROVA", BOOKLET, F.posexplode("__flags").alias("__p0", "__x"))
     per_pos = exploded.groupBy("NU_ANO", "SG_UF_PROVA", BOOKLET, (F.col("__p0") + 1).alias("__pos")).agg(
@@ -200,6 +204,7 @@ def skill_mastery_by_state(bronze: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def math_score_vs_correct_answers(bronze: DataFrame, items: DataFrame) -> DataFrame:
+    """Spread of the official math score for each count of correct answers, per edition."""
     s = scored_answers(bronze.where(reads_as_decimal("NU_NOTA_MT")), items, "inner")
     mt = score_decimal("NU_NOTA_MT")
     g = s.groupBy("NU_ANO", "ACERTOS").agg(
@@ -210,6 +215,7 @@ def math_score_vs_correct_answers(bronze: DataFrame, items: DataFrame) -> DataFr
 
 
 def response_record_checks(bronze: DataFrame, items: DataFrame) -> DataFrame:
+    """Records per edition and answer-sheet problem (presence, length, alphabet, booklet, edition)."""
     rows = with_booklet(bronze, items, "left")
     ans, pres = F.col(ANSWERS), F.col("TP_PRESENCA_MT")
     known = F.col("__positions").isNotNull()
@@ -283,6 +289,7 @@ def theta_udf(booklet: pd.Series, u: pd.Series, a: pd.Series, b: pd.Series, c: p
 
 
 def irt_ability_estimates(bronze: DataFrame, items: DataFrame) -> DataFrame:
+    """Maximum-likelihood 3PL ability of each answer sheet from the published item parameters."""
     ensure_library_on_workers(bronze.sparkSession)
     rows = with_booklet(answered(bronze), items, "inner")
     kept = F.filter("__positions", lambda p: p["aban"] == 0)

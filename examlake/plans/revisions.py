@@ -141,6 +141,7 @@ def revision_history(revisions: DataFrame) -> DataFrame:
 
 
 def late_revision_report(revisions: DataFrame) -> DataFrame:
+    """Revisions, late ones (over a day) and the longest arrival delay per edition and area."""
     r = unique_revisions(revisions)
     delay = F.floor(F.expr("timestampdiff(MICROSECOND, DT_REVISAO, DT_RECEBIDO)") / 1_000_000).cast("bigint")
     g = r.withColumn("__delay", delay).groupBy("NU_ANO", "SG_AREA").agg(
