@@ -143,3 +143,15 @@ def test_municipality_residuals_match_least_squares(spark, sf01):
     assert got.keys() == expected.keys()
     for k, (n, m) in expected.items():
         assert got[k][0] == n and abs(got[k][1] - m) < 1e-6
+
+
+def test_sample_with_a_hot_group_of_identical_rows(spark):
+    # Made-up records: one stratum is mostly copies of a single row.
+    rows = [("1", "2022", "SP", "500.0", "600")] * 5000 + [(str(i), "2022", "SP", "400.0", "500") for i in range(700)]
+    rows += [(str(i), "2021", None, "300.0", "400") for i in range(130)]
+    df = spark.createDataFrame(rows, "NU_INSCRICAO string, NU_ANO string, SG_UF_PROVA string, NU_NOTA_MT string, NU_NOTA_REDACAO string")
+    sample = [tuple(r) for r in approx.stratified_sample(df, ["NU_ANO", "SG_UF_PROVA"], 0.01, 7).collect()]
+    sizes = Counter((r[1], r[2]) for r in sample)
+    assert sizes == {("2022", "SP"): math.ceil(0.01 * 5700), ("2021", None): math.ceil(0.01 * 130)}
+    population = Counter(rows)
+    assert all(population[r] >= n for r, n in Counter(sample).items())
