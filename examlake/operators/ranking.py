@@ -42,7 +42,7 @@ def nearest_rank_quantiles(
     return cum.groupBy(*keys).agg(*aggs)
 
 
-def rank_descending(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def rank_descending(df: DataFrame, keys: Sequence[str], value: str, max_broadcast_rows: int | None = None) -> DataFrame:
     """Adds RANK = 1 + rows of the same group with a strictly higher value, and n = group rows.
 
     NULL group keys form a group. Rows whose value is NULL are dropped.
@@ -59,7 +59,8 @@ def rank_descending(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     cond = F.lit(True)
     for c in [*keys, value]:
         cond = cond & F.col(f"__l.{c}").eqNullSafe(F.col(f"__r_{c}"))
-    joined = lookup_join(rows, ranks, on=cond, how="inner")
+    limit = {} if max_broadcast_rows is None else {"max_rows": max_broadcast_rows}
+    joined = lookup_join(rows, ranks, on=cond, how="inner", **limit)
     return joined.drop(*[f"__r_{c}" for c in [*keys, value]])
 
 

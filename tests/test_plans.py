@@ -103,3 +103,20 @@ def test_arrival_cutoff_does_not_depend_on_the_session_time_zone(spark, odd):
         assert normalise(revisions.scores_as_of_arrival(spark, odd).collect()) == base
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_rank_join_back_without_broadcast_matches(spark, odd):
+    from pyspark.sql import functions as F
+
+    from examlake.operators.ranking import rank_descending
+
+    rows = spark.read.parquet(f"{odd}/exam_candidates.parquet").select(
+        "NU_INSCRICAO", "SG_UF_PROVA", F.col("NU_NOTA_MT").try_cast("double").alias("v"))
+    a = normalise(rank_descending(rows, ["SG_UF_PROVA"], "v").collect())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        b = rank_descending(rows, ["SG_UF_PROVA"], "v", max_broadcast_rows=0)
+        assert "BroadcastHashJoin" not in plan_of(b)
+        assert normalise(b.collect()) == a
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
