@@ -17,10 +17,8 @@ def with_running_total(rows: DataFrame, group: str, value: str, order: str, out:
     buckets of the hash's upper part; only one sum per group and bucket is ordered
     over a whole group.
     """
-    buckets = max(1, -(-rows.count() // rows_per_bucket))
-    width = -(-(1 << 64) // buckets)
-    # Buckets ascend with the hash: (order + 2^63) / width in exact arithmetic.
-    bucket = F.floor((F.col(order).cast("decimal(20,0)") + F.lit(1 << 63).cast("decimal(20,0)")) / F.lit(width).cast("decimal(20,0)")).cast("long")
+    bits = max(1, (rows.count() // rows_per_bucket).bit_length())
+    bucket = F.shiftright(order, 64 - bits)  # ascends with the hash
     placed = rows.withColumn("__bucket", bucket)
     sums = placed.groupBy(F.col(group).alias("__group"), F.col("__bucket").alias("__b")).agg(F.sum(value).alias("__sum"))
     before = Window.partitionBy("__group").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
