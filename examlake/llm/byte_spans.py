@@ -64,10 +64,13 @@ class Texts:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Starts and ends of all words, and the index of each row's first word (n + 1 values)."""
+    def words(self, separator: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts and ends of all words, and the index of each row's first word (n + 1 values).
+
+        ``separator`` says for each byte value whether it parts words.
+        """
         n = len(self.data)
-        solid = ~_SPACE[self.data]
+        solid = ~separator[self.data]
         cut = np.zeros(n + 1, bool)
         cut[self.bounds] = True
         before = np.concatenate([[False], solid[:-1]]) if n else solid
