@@ -6,7 +6,8 @@ hashed word and for its neighbours on either side, and tag transitions; it is
 trained by gradient steps on a bounded sample. Forward-backward marginals mark the
 toxic words of a text, and its score is that of its most toxic word.
 
-Words are runs of letters, digits and non-ASCII bytes, with A-Z lower-cased.
+Words are runs of letters, digits and non-ASCII bytes, with A-Z lower-cased. They
+count by their first four and five characters, so that inflected forms are one word.
 
 Defined results: a text without words scores 0 and has no spans. Without toxic
 documents to learn from, every score is 0. Repeated rows are each scored.
@@ -26,16 +27,21 @@ from examlake.llm.byte_spans import Texts, mix, row_of, slices
 from examlake.llm.row_filter import keep_rows
 from examlake.llm.samples import bounded_sample_per_label, fold
 
-BITS = 18
+BITS = 20
+STEM = 4
 SAMPLE_ROWS = 1500
 REJECT = 0.7
+_LOW = (1 << 32) - 1
 _SEPARATOR = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def _slots(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and hashed slot of every word, and the index of each row's first word."""
+    """Start, end and hashed stems of every word (the longer one in the upper half), and the index of each row's first word."""
     start, end, first = texts.words(_SEPARATOR)
-    return start, end, (mix(texts.hashes(start, end)) >> np.uint64(64 - BITS)).astype(np.int32), first
+    chars = np.append(texts.characters()[0], len(texts.data))
+    short, long = (np.minimum(end, chars[np.minimum(np.searchsorted(chars, start) + n, len(chars) - 1)]) for n in (STEM, STEM + 1))
+    short, long = ((mix(texts.hashes(start, stop)) >> np.uint64(64 - BITS)).astype(np.int64) for stop in (short, long))
+    return start, end, long << 32 | short, first
 
 
 def _walk(steps: np.ndarray) -> np.ndarray:
@@ -64,7 +70,7 @@ def _walk(steps: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Field:
-    """Weights of tag 1 per slot for the word before, the word itself and the word after; transition and start scores."""
+    """Weights of tag 1 per slot for the stems before, here and after and the longer stem here; transition and start scores."""
 
     words: np.ndarray
     transitions: np.ndarray
@@ -72,19 +78,19 @@ class Field:
 
     def around(self, slot: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Slots of the neighbours and the word itself; the last slot stands for a text's edge."""
-        edge = np.int32(self.words.shape[1] - 1)
+        edge = self.words.shape[1] - 1
         begins = np.zeros(len(slot) + 1, bool)
         begins[first] = True
         before = np.where(begins[:-1], edge, np.roll(slot, 1))
         after = np.where(begins[1:] | (np.arange(len(slot)) == len(slot) - 1), edge, np.roll(slot, -1))
-        return np.stack([before, slot, after])
+        return np.stack([before & _LOW, slot & _LOW, after & _LOW, slot >> 32])
 
     def marginals(self, slot: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Probability of tag 1 per word, and of each pair of tags with the word before (zero at a text's start)."""
         if not len(slot):
             return np.zeros(0), np.zeros((0, 2, 2))
         near = self.around(slot, first)
-        score = sum(self.words[k][near[k]] for k in range(3))
+        score = sum(self.words[k][near[k]] for k in range(4))
         emit = np.stack([np.ones(len(slot)), np.exp(np.clip(score, -30, 30))], axis=1)
         emit /= emit.max(axis=1, keepdims=True)
         steps = np.exp(self.transitions)[None] * emit[:, None, :]
@@ -101,32 +107,34 @@ class Field:
         return both[:, 1] / both.sum(axis=1), pairs
 
 
-def toxic_slots(docs: list[np.ndarray], labels: np.ndarray, least: float = 0.1) -> np.ndarray:
-    """Slots of words that at least ``least`` of the toxic texts hold, and a tenth of that share of the others at most.
+def _origin(words: np.ndarray) -> int:
+    """The smallest hashed pair of neighbouring words, which near copies mostly share."""
+    return int(mix((words[:-1].astype(np.uint64) << np.uint64(BITS)) + words[1:].astype(np.uint64)).min()) if len(words) > 1 else int(words.sum())
 
-    Texts that share their smallest hashed word pair count once, so that copies do not make a word common.
-    """
-    def origin(d: np.ndarray) -> int:
-        return int(mix((d[:-1].astype(np.uint64) << np.uint64(BITS)) + d[1:].astype(np.uint64)).min()) if len(d) > 1 else int(d.sum())
 
-    share = []
-    for label in (0, 1):
-        texts = {origin(d): d for d, x in zip(docs, labels) if x == label}
-        seen = np.zeros(1 << BITS)
-        for d in texts.values():
-            seen[np.unique(d)] += 1
-        share.append((seen, max(1, len(texts))))
-    (clean, n0), (toxic, n1) = share
-    return np.flatnonzero((toxic >= max(3, least * n1)) & (clean / n0 <= 0.1 * toxic / n1))
+def toxic_words(docs: list[np.ndarray], labels: np.ndarray, least: float = 0.03, clean: float = 0.03) -> tuple[np.ndarray, np.ndarray]:
+    """Masks over slots: toxic stems, and longer stems that other texts use as well.
+
+    At least ``least`` of the toxic texts hold a toxic stem, and ``clean`` times that
+    share of the others at most. Texts of one origin count once, so that copies do not
+    make a word common.
+    """
+    sides = [{_origin(d): d for d, x in zip(docs, labels) if x == label}.values() for label in (0, 1)]
+    short, long = np.zeros((2, 1 << BITS)), np.zeros((2, 1 << BITS))
+    for label, texts in enumerate(sides):
+        for d in texts:
+            short[label, np.unique(d & _LOW)] += 1
+            long[label, np.unique(d >> 32)] += 1
+    n0, n1 = (max(1, len(texts)) for texts in sides)
+    return (short[1] >= max(4, least * n1)) & (short[0] / n0 <= clean * short[1] / n1), long[0] / n0 > clean * long[1] / n1
 
 
 def fit_field(docs: list[np.ndarray], labels: np.ndarray, epochs: int = 6, batch: int = 40, rate: float = 0.5, seed: int = 3) -> Field | None:
     """Train on texts given as word slots; None if no word tells toxic texts apart."""
-    bad = np.zeros(1 << BITS, bool)
-    bad[toxic_slots(docs, labels)] = True
+    bad, common = toxic_words(docs, labels)
     if not bad.any():
         return None
-    field = Field(np.zeros((3, (1 << BITS) + 1)), np.zeros((2, 2)), np.zeros(2))
+    field = Field(np.zeros((4, (1 << BITS) + 1)), np.zeros((2, 2)), np.zeros(2))
     field.words[1] = -2.0  # an unknown word is rarely toxic
     square = np.full(field.words.shape, 1e-2)
     rng = np.random.default_rng(seed)
@@ -134,7 +142,7 @@ def fit_field(docs: list[np.ndarray], labels: np.ndarray, epochs: int = 6, batch
     for _ in range(epochs):
         for part in np.array_split(rng.permutation(len(docs)), -(-len(docs) // batch)):
             slot, first = np.concatenate([docs[i] for i in part]), np.cumsum([0, *(len(docs[i]) for i in part)])
-            tag = bad[slot].astype(int)
+            tag = (bad[slot & _LOW] & ~common[slot >> 32]).astype(int)
             p, pairs = field.marginals(slot, first)
             inner = np.setdiff1d(np.arange(len(slot)), first)
             seen = np.bincount(2 * tag[inner - 1] + tag[inner], minlength=4).reshape(2, 2)
@@ -142,7 +150,7 @@ def fit_field(docs: list[np.ndarray], labels: np.ndarray, epochs: int = 6, batch
             begin = np.array([1 - tag[first[:-1]], tag[first[:-1]]]) - np.array([1 - p[first[:-1]], p[first[:-1]]])
             field.start += rate * begin.mean(axis=1)
             near = field.around(slot, first)
-            for k in range(3):
+            for k in range(4):
                 where, which = np.unique(near[k], return_inverse=True)
                 step = np.bincount(which, tag - p)
                 square[k, where] += step**2
@@ -162,7 +170,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
 
     got = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("label", "text").mapInArrow(words, "label long, words binary")
     rows = sorted(zip(*got.toArrow().to_pydict().values()))
-    return fit_field([np.frombuffer(w, np.int32) for _, w in rows], np.array([x for x, _ in rows]))
+    return fit_field([np.frombuffer(w, np.int64) for _, w in rows], np.array([x for x, _ in rows]))
 
 
 def _judge(field: Field | None, column: pa.Array) -> tuple[np.ndarray, list[list[dict]]]:
