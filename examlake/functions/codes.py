@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from examlake.codebooks import AGE_BAND_LABELS, SCHOOL_TYPE_LABELS
 
-_DIGITS = r"^[0-9]+$"
-_YEAR = r"^[0-9]{4}$"
+_DIGITS = r"^[0-9]+\z"
+_YEAR = r"^[0-9]{4}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
-DECIMAL_COMMA = r"^[0-9]+,[0-9]+$"
+PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
+DECIMAL_COMMA = r"^[0-9]+,[0-9]+\z"
 SCORE_TYPE = "decimal(18,6)"
 SCORE_SCALE = 6
 

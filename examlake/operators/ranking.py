@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from examlake.operators.joins import lookup_join
+from examlake.session import ensure_checkpoint_dir
 
 
 def value_histogram(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -59,8 +60,10 @@ def rank_descending(df: DataFrame, keys: Sequence[str], value: str, max_broadcas
     cond = F.lit(True)
     for c in [*keys, value]:
         cond = cond & F.col(f"__l.{c}").eqNullSafe(F.col(f"__r_{c}"))
-    limit = {} if max_broadcast_rows is None else {"max_rows": max_broadcast_rows}
-    joined = lookup_join(rows, ranks, on=cond, how="inner", **limit)
+    if max_broadcast_rows is None:  # adaptive execution picks the join from the real sizes
+        joined = rows.join(ranks, on=cond, how="inner")
+    else:
+        joined = lookup_join(rows, ranks, on=cond, how="inner", max_rows=max_broadcast_rows)
     return joined.drop(*[f"__r_{c}" for c in [*keys, value]])
 
 
@@ -90,6 +93,9 @@ def ordered_positions(
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
     t = ranged.withColumns({"__pid": F.spark_partition_id(), "__mid": F.monotonically_increasing_id()})
+    # Both uses below must see the same range bounds, so the numbered rows are stored.
+    ensure_checkpoint_dir(df.sparkSession)
+    t = t.checkpoint()
     chunks = t.groupBy("__pid", *keys).agg(
         F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__m0"), F.min_by(next_of, "__mid").alias("__head")
     )

@@ -230,7 +230,7 @@ def math_zscores(bronze: DataFrame) -> DataFrame:
     rows = _math_rows(bronze).withColumn("NOTA_MT", F.col("__mt").cast("double"))
     stats = rows.groupBy("YEAR").agg(F.avg("NOTA_MT").alias("__mean"), F.stddev_pop("NOTA_MT").alias("__sd"))
     # At most one statistics row per edition.
-    joined = lookup_join(rows, stats, on="YEAR", how="inner")
+    joined = rows.join(stats, on="YEAR", how="inner")
     z = F.when(F.col("__sd") > 0, (F.col("NOTA_MT") - F.col("__mean")) / F.col("__sd"))
     return joined.select("NU_INSCRICAO", "YEAR", "NOTA_MT", z.alias("Z"))
 

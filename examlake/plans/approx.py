@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from examlake.codebooks import CANDIDATE_COLUMNS, EDITIONS
 from examlake.functions.scores import reads_as_decimal, score_decimal
-from examlake.operators.joins import lookup_join
 from examlake.sources.tables import candidates
 
 QUANTILE_ACCURACY = 10_000  # rank error at most n / 10000
@@ -105,7 +104,7 @@ def stratified_sample(
     for s in strata:
         cond = cond & F.col(s).eqNullSafe(F.col(f"__s_{s}"))
     # Only buckets that contribute rows are kept: about fraction x the histogram.
-    chosen = lookup_join(keyed, plan, on=cond, how="inner")
+    chosen = keyed.join(plan, on=cond, how="inner")
     whole = chosen.where(F.col("__need") >= F.col("__n"))
     cut = chosen.where(F.col("__need") < F.col("__n"))
     rank = F.row_number().over(Window.partitionBy(*strata, "__bucket").orderBy("__key", "__tie"))

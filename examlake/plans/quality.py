@@ -22,8 +22,8 @@ from examlake.session import ensure_library_on_workers, fresh_location
 from examlake.sources import storage
 from examlake.sources.tables import candidates, municipalities
 
-_AGE_CODE = r"^([1-9]|1[0-9]|20)$"
-_ONE_DECIMAL = r"^[0-9]+(\.[0-9])?$"
+_AGE_CODE = r"^([1-9]|1[0-9]|20)\z"
+_ONE_DECIMAL = r"^[0-9]+(\.[0-9])?\z"
 
 
 def _false_if_null(c):
@@ -39,7 +39,7 @@ def validation_reasons(df: DataFrame):
         score_bad = score_bad | (col.isNotNull() & ~_false_if_null(well_formed))
     rules = {
         "BAD_AGE": F.col("TP_FAIXA_ETARIA").isNotNull() & ~_false_if_null(F.col("TP_FAIXA_ETARIA").rlike(_AGE_CODE)),
-        "BAD_ID": ~_false_if_null(F.col("NU_INSCRICAO").rlike(r"^[0-9]{12}$")),
+        "BAD_ID": ~_false_if_null(F.col("NU_INSCRICAO").rlike(r"^[0-9]{12}\z")),
         "BAD_SCHOOL": ~_false_if_null(F.col("TP_ESCOLA").isin("1", "2", "3")),
         "BAD_SCORE": score_bad,
         "BAD_SEX": F.col("TP_SEXO").isNotNull() & ~F.col("TP_SEXO").isin("F", "M"),
@@ -90,7 +90,7 @@ def _repeated_rows(bronze: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Records whose registration is (semi) or is not (anti) among ``keys``; size-checked broadcast."""
     k = keys.select(F.col("NU_ANO").alias("__k_ano"), F.col("NU_INSCRICAO").alias("__k_id"))
     rows = bronze.where(F.col("NU_INSCRICAO").isNotNull()).alias("__b")
-    return lookup_join(rows, k, on=_on_registration("__b", k), how=how).select(*[f"__b.{c}" for c in bronze.columns])
+    return rows.join(k, on=_on_registration("__b", k), how=how).select(*[f"__b.{c}" for c in bronze.columns])
 
 
 def _versions(repeated: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def _versions(repeated: DataFrame) -> DataFrame:
     )
     d = distinct.alias("__d")
     on = F.col("__d.NU_ANO").eqNullSafe(F.col("__v_ano")) & (F.col("__d.NU_INSCRICAO") == F.col("__v_id"))
-    joined = lookup_join(d, counts, on=on, how="inner")
+    joined = d.join(counts, on=on, how="inner")
     return joined.select(*[f"__d.{c}" for c in CANDIDATE_COLUMNS], "__versions")
 
 

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from examlake.codebooks import EDITIONS, SCORE_COLUMNS
 from examlake.functions.scores import mean_difference, mean_from_parts, reads_as_decimal, score_decimal
 from examlake.functions.text import trim_blanks
-from examlake.operators.joins import lookup_join
 from examlake.operators.ranking import ordered_positions
 from examlake.plans import layers
 from examlake.plans.quality import deduplicate_registrations
@@ -81,7 +80,7 @@ def apply_revisions(
     per_record = in_force_by_record(in_force).withColumnsRenamed({"NU_INSCRICAO": "__rid", "NU_ANO": "__ryear"})
     keyed = records.withColumn("__year_text", year.cast("string"))
     cond = (F.col(id_col) == F.col("__rid")) & (F.col("__year_text") == F.col("__ryear"))
-    joined = lookup_join(keyed, per_record, on=cond, how="left")
+    joined = keyed.join(per_record, on=cond, how="left")
     replaced = {
         col: F.when(F.col(f"__rev_{area}").isNotNull(), F.col(f"__rev_{area}.v")).otherwise(F.col(col))
         for area, col in SCORE_COLUMNS.items()

@@ -87,12 +87,12 @@ def read_delivered_files(spark: SparkSession, path: str, encoding: str = "UTF-8"
         F.element_at(F.split(F.col("path"), "/"), -1).alias("NO_ARQUIVO"),
         F.decode(F.col("content"), encoding).alias("__text"),
     )
-    lines = files.select("NO_ARQUIVO", F.posexplode(F.split(F.regexp_replace("__text", "\n$", ""), "\n", -1)))
+    lines = files.select("NO_ARQUIVO", F.posexplode(F.split(F.regexp_replace("__text", "\n\\z", ""), "\n", -1)))
     return lines.select("NO_ARQUIVO", (F.col("pos") + 1).cast("bigint").alias("NU_LINHA"), F.col("col").alias("TX_LINHA"))
 
 
 def _strip_cr(c: Column) -> Column:
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, "\r\\z", "")
 
 
 def _odd_quotes(piece: Column) -> Column:

@@ -87,5 +87,6 @@ def silver_summary(spark: SparkSession, root: str) -> DataFrame:
 def streaming_silver_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the bronze candidate table into a fresh silver table and summarise its editions."""
     root = fresh_location(spark, "streaming-silver")
-    run_silver_ingest(spark, folder, root, glob="exam_candidates.parquet")
+    # As a pattern, the path may be a single file or a folder of part files.
+    run_silver_ingest(spark, f"{folder}/exam_candidates.parque[t]", root)
     return silver_summary(spark, root)

@@ -31,6 +31,8 @@ REVISION_SCHEMA = StructType([
     StructField("DT_REVISAO", TimestampNTZType()), StructField("DT_RECEBIDO", TimestampNTZType()),
     StructField("ID_LOTE", StringType()),
 ])
+#: As a pattern, the path may be a single file or a folder of part files.
+REVISION_FILES = "score_revisions.parque[t]"
 KEY = ["NU_INSCRICAO", "NU_ANO", "SG_AREA"]
 IN_FORCE_COLUMNS = [*KEY, "ID_REVISAO", "NU_NOTA_NOVA", "DT_REVISAO"]
 
@@ -98,7 +100,7 @@ def run_in_force(spark: SparkSession, source_dir: str, root: str, glob: str | No
 
 def streaming_revision_upsert(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_location(spark, "streaming-in-force")
-    return run_in_force(spark, folder, root, glob="score_revisions.parquet").read(spark)
+    return run_in_force(spark, f"{folder}/{REVISION_FILES}", root).read(spark)
 
 
 # --------------------------------------------------------------------------- daily counts
@@ -129,7 +131,7 @@ def run_daily_counts(spark: SparkSession, source_dir: str, root: str, glob: str
 
 def streaming_revision_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_location(spark, "streaming-daily")
-    return spark.read.parquet(run_daily_counts(spark, folder, root, glob="score_revisions.parquet"))
+    return spark.read.parquet(run_daily_counts(spark, f"{folder}/{REVISION_FILES}", root))
 
 
 # --------------------------------------------------------------------------- windows with a watermark
@@ -163,4 +165,4 @@ def run_hourly_counts(spark: SparkSession, source_dir: str, root: str, glob: str
 
 def streaming_revision_counts_with_watermark(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_location(spark, "streaming-hourly")
-    return spark.read.parquet(run_hourly_counts(spark, folder, root, glob="score_revisions.parquet"))
+    return spark.read.parquet(run_hourly_counts(spark, f"{folder}/{REVISION_FILES}", root))
