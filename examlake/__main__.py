@@ -1,6 +1,6 @@
 """Command line: run the layered refresh, or any job over a folder of input tables.
 
-    python -m examlake refresh --edition 2021=PATH --edition 2022=PATH --lake ROOT [--database enem]
+    python -m examlake refresh --edition 2021=PATH --edition 2022=PATH --lake ROOT [--database exam]
     python -m examlake run JOB --tables FOLDER [--output PATH]
 
 ``refresh`` reads each edition's ';'-delimited files, writes silver, gold and the

@@ -70,7 +70,7 @@ class SilverWithDeliveries:
 
     @property
     def table_path(self) -> str:
-        return f"{self.root}/silver/enem"
+        return f"{self.root}/silver/exam"
 
     def path(self, edition: str) -> str:
         return f"{self.table_path}/NU_ANO={edition}"

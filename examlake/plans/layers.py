@@ -42,10 +42,10 @@ from examlake.sources import catalog, storage
 from examlake.sources.delimited import read_delimited
 from examlake.sources.tables import candidates
 
-DATABASE = "enem"
-GOLD_TABLE = "enem_gold"
-AGE_TABLE = "enem_faixa_etaria_agg"
-MEANS_TABLE = "enem_notas_agg"
+DATABASE = "exam"
+GOLD_TABLE = "exam_gold"
+AGE_TABLE = "exam_faixa_etaria_agg"
+MEANS_TABLE = "exam_notas_agg"
 
 
 # --------------------------------------------------------------------------- transforms
@@ -150,19 +150,19 @@ class Lake:
         self.fmt = fmt
 
     def silver_path(self, edition: str) -> str:
-        return f"{self.root}/silver/enem_{edition}"
+        return f"{self.root}/silver/exam_{edition}"
 
     @property
     def gold_path(self) -> str:
-        return f"{self.root}/gold/enem_full"
+        return f"{self.root}/gold/exam_full"
 
     @property
     def age_path(self) -> str:
-        return f"{self.root}/gold/enem_faixa_etaria_agg"
+        return f"{self.root}/gold/exam_faixa_etaria_agg"
 
     @property
     def means_path(self) -> str:
-        return f"{self.root}/gold/enem_notas_agg"
+        return f"{self.root}/gold/exam_notas_agg"
 
 
 def read_bronze(spark: SparkSession, path, fmt: str = "csv", encoding: str = "UTF-8") -> DataFrame:
@@ -177,8 +177,8 @@ def store_silver(spark: SparkSession, bronze: DataFrame, edition: str, lake: Lak
     path = lake.silver_path(edition)
     storage.overwrite(silver(bronze, edition), path, lake.fmt)
     catalog.create_database(spark, lake.database)
-    catalog.register_table(spark, lake.database, f"enem_{edition}", path, lake.fmt)
-    return catalog.read_catalog_table(spark, lake.database, f"enem_{edition}")
+    catalog.register_table(spark, lake.database, f"exam_{edition}", path, lake.fmt)
+    return catalog.read_catalog_table(spark, lake.database, f"exam_{edition}")
 
 
 def ingest_edition_files(
@@ -385,7 +385,7 @@ def publish_catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
     store_age_counts(spark, gold_rows, lake)
     store_state_means(spark, gold_rows, lake)
     catalog.register_table(spark, lake.database, MEANS_TABLE, lake.means_path, lake.fmt)
-    names = [f"enem_{e}" for e in EDITIONS] + [GOLD_TABLE, AGE_TABLE, MEANS_TABLE]
+    names = [f"exam_{e}" for e in EDITIONS] + [GOLD_TABLE, AGE_TABLE, MEANS_TABLE]
     counts = [
         catalog.read_catalog_table(spark, lake.database, t).agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(t).alias("table_name"), "rows")

@@ -187,7 +187,7 @@ def apply_score_revisions(spark: SparkSession, folder: str) -> DataFrame:
     lake = layers.Lake(fresh_location(spark, "revised"), fresh_database_name())
     for e in EDITIONS:
         layers.store_silver(spark, bronze, e, lake)
-        merge_into_table(spark, lake.database, f"enem_{e}", lake.silver_path(e) + "_versions", in_force,
+        merge_into_table(spark, lake.database, f"exam_{e}", lake.silver_path(e) + "_versions", in_force,
                          "NU_INSCRICAO", F.col("NU_ANO"))
     layers.store_gold(spark, storage.read_path(spark, lake.silver_path("2022"), lake.fmt), lake)
     merge_into_table(spark, lake.database, layers.GOLD_TABLE, lake.gold_path + "_versions", in_force,

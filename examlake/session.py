@@ -73,7 +73,7 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def fresh_database_name(prefix: str = "enem") -> str:
+def fresh_database_name(prefix: str = "exam") -> str:
     """A catalog database name unique to one run, so runs never see each other's tables."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 

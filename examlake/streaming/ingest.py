@@ -42,7 +42,7 @@ def silver_stream(bronze: DataFrame) -> DataFrame:
 
 
 def silver_path(root: str) -> str:
-    return f"{root}/silver/enem"
+    return f"{root}/silver/exam"
 
 
 def start_silver_ingest(bronze: DataFrame, root: str, available_now: bool = True, fmt: str = "parquet") -> StreamingQuery:

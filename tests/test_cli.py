@@ -17,4 +17,4 @@ def test_refresh_publishes_the_layers(spark, sf001, tmp_path):
     main(["refresh", "--edition", f"2021={path}", "--edition", f"2022={path}", "--bronze-format", "parquet",
           "--lake", str(tmp_path / "lake"), "--database", "cli_db"])
     tables = {t.name for t in spark.catalog.listTables("cli_db")}
-    assert {"enem_2021", "enem_2022", "enem_gold", "enem_faixa_etaria_agg"} <= tables
+    assert {"exam_2021", "exam_2022", "exam_gold", "exam_faixa_etaria_agg"} <= tables

@@ -42,9 +42,9 @@ def lake_and_means(spark, tmp_path_factory):
 
 def test_layer_row_counts(spark, lake_and_means):
     lake, _ = lake_and_means
-    counts = {t: spark.table(f"golden_db.{t}").count() for t in ("enem_2021", "enem_2022", "enem_gold")}
-    assert counts == {"enem_2021": 1, "enem_2022": 8, "enem_gold": 8}
-    gold = spark.table("golden_db.enem_gold")
+    counts = {t: spark.table(f"golden_db.{t}").count() for t in ("exam_2021", "exam_2022", "exam_gold")}
+    assert counts == {"exam_2021": 1, "exam_2022": 8, "exam_gold": 8}
+    gold = spark.table("golden_db.exam_gold")
     assert layers.profile_counts_by_name(gold).count() == 6
     assert layers.profile_counts_by_code(gold).count() == 7
     assert layers.complete_scores(layers.candidate_scores(gold)).count() == 6
@@ -52,7 +52,7 @@ def test_layer_row_counts(spark, lake_and_means):
 
 
 def test_age_counts_table(spark, lake_and_means):
-    got = {(r.YEAR, r.FAIXA_ETARIA, r.TP_SEXO): r["count"] for r in spark.table("golden_db.enem_faixa_etaria_agg").collect()}
+    got = {(r.YEAR, r.FAIXA_ETARIA, r.TP_SEXO): r["count"] for r in spark.table("golden_db.exam_faixa_etaria_agg").collect()}
     assert got == {
         (2022, "Menor de 17 anos", "F"): 2, (2022, "17 anos", "M"): 1, (2022, "25 anos", "M"): 1,
         (2022, "Maior 70", "F"): 2, (2022, "21", "M"): 1, (2022, None, "F"): 1,
@@ -75,7 +75,7 @@ def test_rerun_gives_the_same_tables(spark, lake_and_means, tmp_path):
     again = layers.refresh_layers(spark, {"2022": str(lake.root).rsplit("/", 1)[0] + "/bronze/2022",
                                           "2021": str(lake.root).rsplit("/", 1)[0] + "/bronze/2021"}, lake)
     assert normalise(again.collect()) == before
-    assert spark.table("golden_db.enem_gold").count() == 8
+    assert spark.table("golden_db.exam_gold").count() == 8
 
 
 def test_restart_after_a_stop_equals_a_clean_run(spark, sf001, tmp_path):
@@ -89,7 +89,7 @@ def test_restart_after_a_stop_equals_a_clean_run(spark, sf001, tmp_path):
     layers.store_silver(spark, bronze, "2021", stopped)
     layers.store_gold(spark, layers.silver(bronze, "2021"), stopped)
     layers.refresh_layers(spark, files, stopped, bronze_format="parquet")
-    for table in ("enem_2021", "enem_2022", "enem_gold", "enem_faixa_etaria_agg"):
+    for table in ("exam_2021", "exam_2022", "exam_gold", "exam_faixa_etaria_agg"):
         a = spark.table(f"restart_clean_db.{table}")
         b = spark.table(f"restart_stopped_db.{table}").select(*a.columns)
         assert normalise(a.collect()) == normalise(b.collect()), table
@@ -112,7 +112,7 @@ def test_variant_rows_with_unreadable_year_score_and_padded_age(spark, tmp_path)
     lake = layers.Lake(str(tmp_path / "lake"), "variant_db")
     means = {r.UF_PROVA: r for r in layers.refresh_layers(spark, {"2022": str(path.parent)}, lake).collect()}
     # 'abc' as a year belongs to no edition; 'abc' as a score is present but left out of its mean.
-    assert spark.table("variant_db.enem_2022").count() == 2
+    assert spark.table("variant_db.exam_2022").count() == 2
     assert means["SP"].MEDIA_LINGUAGEM_CODIGOS == 551.0 and means["SP"].MEDIA_CIENCIA_NATUREZA == 500.5
-    ages = {r.FAIXA_ETARIA: r["count"] for r in spark.table("variant_db.enem_faixa_etaria_agg").collect()}
+    ages = {r.FAIXA_ETARIA: r["count"] for r in spark.table("variant_db.exam_faixa_etaria_agg").collect()}
     assert ages == {"01": 1, "Menor de 17 anos": 1}

@@ -146,10 +146,10 @@ def test_reapplying_revisions_changes_nothing(spark, odd, tmp_path):
     lake = layers.Lake(str(tmp_path / "lake"), "reapply_db")
     layers.store_silver(spark, bronze, "2022", lake)
     root = str(tmp_path / "versions")
-    revisions.merge_into_table(spark, lake.database, "enem_2022", root, in_force, "NU_INSCRICAO", F.col("NU_ANO"))
-    once = normalise(spark.table("reapply_db.enem_2022").collect())
-    revisions.merge_into_table(spark, lake.database, "enem_2022", root, in_force, "NU_INSCRICAO", F.col("NU_ANO"))
-    assert normalise(spark.table("reapply_db.enem_2022").collect()) == once
+    revisions.merge_into_table(spark, lake.database, "exam_2022", root, in_force, "NU_INSCRICAO", F.col("NU_ANO"))
+    once = normalise(spark.table("reapply_db.exam_2022").collect())
+    revisions.merge_into_table(spark, lake.database, "exam_2022", root, in_force, "NU_INSCRICAO", F.col("NU_ANO"))
+    assert normalise(spark.table("reapply_db.exam_2022").collect()) == once
     expected = revisions.apply_revisions(layers.silver(bronze, "2022"), in_force).drop("revised_areas")
     assert once == normalise(expected.collect())
 
