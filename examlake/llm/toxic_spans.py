@@ -126,7 +126,9 @@ def toxic_words(docs: list[np.ndarray], labels: np.ndarray, least: float = 0.03,
             short[label, np.unique(d & _LOW)] += 1
             long[label, np.unique(d >> 32)] += 1
     n0, n1 = (max(1, len(texts)) for texts in sides)
-    return (short[1] >= max(4, least * n1)) & (short[0] / n0 <= clean * short[1] / n1), long[0] / n0 > clean * long[1] / n1
+    # So many stems are looked at that some are in toxic texts alone by chance.
+    chance = np.count_nonzero(short.sum(axis=0)) * (n1 / (n0 + n1)) ** short[1]
+    return (chance <= 0.01) & (short[1] >= least * n1) & (short[0] / n0 <= clean * short[1] / n1), long[0] / n0 > clean * long[1] / n1
 
 
 def fit_field(docs: list[np.ndarray], labels: np.ndarray, epochs: int = 6, batch: int = 40, rate: float = 0.5, seed: int = 3) -> Field | None:
