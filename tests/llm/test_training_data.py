@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import pytest
 
 from examlake.llm import fingerprints, interpolated_lm, language_id, near_duplicates, near_vectors, quality, sequence_packing, source_mixing, toxic_spans, url_rules
+from examlake.llm.pattern_packing import pack_histogram
 
 COLUMNS = "doc_id long, text string, source string, lang string, key long, id long, row string"  # the last three clash with inner names
 
@@ -79,6 +80,16 @@ def test_packing_is_gapless_and_complete(docs):
     assert len(used) <= math.ceil(sum(whole.values()) / 256) + 1
 
 
+def test_patterns_use_every_piece_once_and_waste_little():
+    lengths = np.clip(np.random.default_rng(1).lognormal(3.5, 1, 20_000).astype(int) + 1, 1, 256)
+    counts = np.bincount(lengths - 1, minlength=256)
+    plan = pack_histogram(counts, 256)
+    assert (sum(pattern * times for pattern, times in plan) == counts).all()
+    assert all(pattern @ np.arange(1, 257) <= 256 for pattern, _ in plan)
+    assert sum(times for _, times in plan) <= 1.002 * lengths.sum() / 256 + 1
+    assert pack_histogram(np.zeros(256, int), 256) == []
+
+
 def test_mix_meets_targets(docs):
     mixed = source_mixing.mix_sources(docs)
     assert mixed.columns == docs.columns
