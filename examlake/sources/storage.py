@@ -113,12 +113,8 @@ def replace_partitions(df: DataFrame, path: str, columns: Sequence[str], fmt: st
     Running it again with the same rows leaves the same table.
     """
     _guard(df, path)
-    writer = df.write.format(fmt).mode("overwrite")
-    if fmt == "delta":
-        cond = " AND ".join(f"{c} IS NOT NULL" for c in columns)
-        writer = writer.option("replaceWhere", cond)
-    else:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    # Parquet and Delta tables both take this option.
+    writer = df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*columns).save(path)
 
 
