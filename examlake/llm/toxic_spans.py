@@ -1,10 +1,11 @@
 """Toxic spans by a linear-chain conditional random field.
 
-Document labels become token labels first: a word is toxic where it is common in
-toxic documents, almost never in others. The field has two tags, a weight for each
+Document labels become token labels first: a word is toxic where it makes up far more
+of toxic documents than of others, which may use it once in a while. The field has two tags, a weight for each
 hashed word and for its neighbours on either side, and tag transitions; it is
 trained by gradient steps on a bounded sample. Forward-backward marginals mark the
-toxic words of a text, and its score is that of its most toxic word.
+toxic words of a text. Its score is the probability that a text of its length with these
+words is toxic: each speaks for it as strongly as the word tells toxic texts apart.
 
 Words are runs of letters, digits and non-ASCII bytes, with A-Z lower-cased. They
 count by their first four and five characters, so that inflected forms are one word.
@@ -70,11 +71,17 @@ def _walk(steps: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Field:
-    """Weights of tag 1 per slot for the stems before, here and after and the longer stem here; transition and start scores."""
+    """Weights of tag 1 per slot for the stems before, here and after and the longer stem here; transition and start scores.
+
+    For whole texts: the log odds that a marked stem adds, those that any word takes away, and those of a text unread.
+    """
 
     words: np.ndarray
     transitions: np.ndarray
     start: np.ndarray
+    evidence: np.ndarray
+    per_word: float
+    prior: float
 
     def around(self, slot: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Slots of the neighbours and the word itself; the last slot stands for a text's edge."""
@@ -85,6 +92,13 @@ class Field:
         after = np.where(begins[1:] | (np.arange(len(slot)) == len(slot) - 1), edge, np.roll(slot, -1))
         return np.stack([before & _LOW, slot & _LOW, after & _LOW, slot >> 32])
 
+    def scores(self, p: np.ndarray, slot: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Probability that each text is toxic, from the marginals of its words; 0 without words."""
+        found = np.concatenate([[0], np.cumsum(np.where(p >= 0.5, p * self.evidence[slot & _LOW], 0))])
+        count = np.diff(first)
+        odds = self.prior + np.diff(found[first]) - self.per_word * count
+        return np.where(count > 0, 1 / (1 + np.exp(-np.clip(odds, -30, 30))), 0)
+
     def marginals(self, slot: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Probability of tag 1 per word, and of each pair of tags with the word before (zero at a text's start)."""
         if not len(slot):
@@ -112,31 +126,46 @@ def _origin(words: np.ndarray) -> int:
     return int(mix((words[:-1].astype(np.uint64) << np.uint64(BITS)) + words[1:].astype(np.uint64)).min()) if len(words) > 1 else int(words.sum())
 
 
-def toxic_words(docs: list[np.ndarray], labels: np.ndarray, least: float = 0.03, clean: float = 0.03) -> tuple[np.ndarray, np.ndarray]:
-    """Masks over slots: toxic stems, and longer stems that other texts use as well.
+def _beyond_chance(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
+    """Bound on how many stems would be in so many toxic texts by chance (Chernoff's, for as many stems as there are)."""
+    total = np.maximum(toxic + clean, 1)
+    part = toxic / total
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = np.where(toxic > 0, part * np.log(part / share), 0) + np.where(clean > 0, (1 - part) * np.log((1 - part) / (1 - share)), 0)
+    return np.where(part > share, np.count_nonzero(toxic + clean) * np.exp(-total * gain), np.inf)
+
+
+def toxic_words(docs: list[np.ndarray], labels: np.ndarray, least: float = 0.03, ratio: float = 10) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Masks over slots: toxic stems, and longer stems that other texts use as well; and each stem's share of the words of other and of toxic texts.
 
-    At least ``least`` of the toxic texts hold a toxic stem, and ``clean`` times that
-    share of the others at most. Texts of one origin count once, so that copies do not
-    make a word common.
+    At least ``least`` of the toxic texts hold a toxic stem, and it makes up ``ratio``
+    times as much of their words as of the others'. Texts of one origin count once, so
+    that copies do not make a word common.
     """
-    sides = [{_origin(d): d for d, x in zip(docs, labels) if x == label}.values() for label in (0, 1)]
-    short, long = np.zeros((2, 1 << BITS)), np.zeros((2, 1 << BITS))
+    sides = [list({_origin(d): d for d, x in zip(docs, labels) if x == label and len(d)}.values()) for label in (0, 1)]
+    held, repeated, short, long = np.zeros((4, 2, 1 << BITS))
     for label, texts in enumerate(sides):
         for d in texts:
-            short[label, np.unique(d & _LOW)] += 1
-            long[label, np.unique(d >> 32)] += 1
+            stem, count = np.unique(d & _LOW, return_counts=True)
+            held[label, stem] += 1
+            repeated[label, stem[count > 1]] += 1
+            short[label, stem] += count / len(d) / len(texts)
+            stem, count = np.unique(d >> 32, return_counts=True)
+            long[label, stem] += count / len(d) / len(texts)
     n0, n1 = (max(1, len(texts)) for texts in sides)
-    # So many stems are looked at that some are in toxic texts alone by chance.
-    chance = np.count_nonzero(short.sum(axis=0)) * (n1 / (n0 + n1)) ** short[1]
-    return (chance <= 0.01) & (short[1] >= least * n1) & (short[0] / n0 <= clean * short[1] / n1), long[0] / n0 > clean * long[1] / n1
+    chance = np.minimum(*(_beyond_chance(x[1], x[0], n1 / (n0 + n1)) for x in (held, repeated)))
+    return (chance <= 0.005) & (held[1] >= least * n1) & (short[1] >= ratio * short[0]), ratio * long[0] > long[1], short
 
 
-def fit_field(docs: list[np.ndarray], labels: np.ndarray, epochs: int = 6, batch: int = 40, rate: float = 0.5, seed: int = 3) -> Field | None:
-    """Train on texts given as word slots; None if no word tells toxic texts apart."""
-    bad, common = toxic_words(docs, labels)
+def fit_field(docs: list[np.ndarray], labels: np.ndarray, epochs: int = 6, batch: int = 40, rate: float = 0.5, seed: int = 3, share: float | None = None) -> Field | None:
+    """Train on texts given as word slots; None if no word tells toxic texts apart. ``share`` of all texts are toxic, by default as many as here."""
+    bad, common, shares = toxic_words(docs, labels)
     if not bad.any():
         return None
-    field = Field(np.zeros((4, (1 << BITS) + 1)), np.zeros((2, 2)), np.zeros(2))
+    once = 0.5 / max(1, sum(len(d) for d, x in zip(docs, labels) if x == 0))  # a stem not seen in other texts may still be there
+    evidence = np.maximum(0, np.log((shares[1] + once) / (shares[0] + once))).astype(np.float32)
+    share = np.clip(labels.mean() if share is None else share, 1e-6, 1 - 1e-6)
+    field = Field(np.zeros((4, (1 << BITS) + 1)), np.zeros((2, 2)), np.zeros(2), evidence, float(shares[1, bad].sum() - shares[0, bad].sum()), float(np.log(share / (1 - share))))
     field.words[1] = -2.0  # an unknown word is rarely toxic
     square = np.full(field.words.shape, 1e-2)
     rng = np.random.default_rng(seed)
@@ -172,25 +201,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
 
     got = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("label", "text").mapInArrow(words, "label long, words binary")
     rows = sorted(zip(*got.toArrow().to_pydict().values()))
-    return fit_field([np.frombuffer(w, np.int64) for _, w in rows], np.array([x for x, _ in rows]))
+    share = labels.where(F.col("label").isin(0, 1)).agg(F.avg("label")).first()[0]
+    return fit_field([np.frombuffer(w, np.int64) for _, w in rows], np.array([x for x, _ in rows]), share=share)
 
 
 def _judge(field: Field | None, column: pa.Array) -> tuple[np.ndarray, list[list[dict]]]:
     """Score of every text, and its toxic spans as character offsets."""
     texts = Texts(column, lower=True)
-    score, spans = np.zeros(len(texts)), [[] for _ in range(len(texts))]
+    spans = [[] for _ in range(len(texts))]
     start, end, slot, first = _slots(texts)
     if field is None or not len(slot):
-        return score, spans
+        return np.zeros(len(texts)), spans
     p, _ = field.marginals(slot, first)
-    full = np.flatnonzero(np.diff(first))
-    score[full] = np.maximum.reduceat(p, first[full])
     toxic = np.flatnonzero(p >= 0.5)
     if len(toxic):
         row, chars = row_of(first)[toxic], np.concatenate([[0], np.cumsum((texts.data & 0xC0) != 0x80)])
         for r, a, b in zip(row, chars[start[toxic]] - chars[texts.bounds[row]], chars[end[toxic]] - chars[texts.bounds[row]]):
             spans[r].append({"start": int(a), "end": int(b)})
-    return score, spans
+    return field.scores(p, slot, first), spans
 
 
 def tag_toxicity(docs: DataFrame, field: Field | None) -> DataFrame:

@@ -127,6 +127,25 @@ def test_toxic_spans_and_classifiers(spark):
     assert all(0 <= r.score <= 1 for r in quality.score_quality(docs, quality.fit_quality(docs, labels)).collect())
 
 
+def test_toxic_words_that_clean_texts_use_once_in_a_while(spark):
+    rng = random.Random(4)
+    # Made-up documents in two languages; "zorkish" and "quandrel" stand for abusive words.
+    plain = lambda letters, n: ["".join(rng.choices(letters, k=5)) for _ in range(n)]
+    rows = []
+    for i in range(600):
+        letters, word = ("abcdefgh", "zorkish") if i % 3 else ("ijklmnop", "quandrel")
+        times = 4 if i % 5 == 0 else int(i % 10 == 1)  # an eighth of the clean texts hold the word once
+        words = plain(letters, 200) + [word] * times
+        rng.shuffle(words)
+        rows.append((i, " ".join(words), int(i % 5 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    field = toxic_spans.fit_toxicity(docs, docs.where("doc_id < 400").select("doc_id", "label"))
+    got = {r.doc_id: r.score >= 0.7 for r in toxic_spans.tag_toxicity(docs, field).collect()}
+    for language in (0, 1):
+        held_out = [(got[i], bool(label)) for i, _, label in rows if i >= 400 and (i % 3 > 0) == language]
+        assert all(found == label for found, label in held_out)
+
+
 def test_languages(spark):
     rows = [(i, "the cat and the dog" if i % 2 else "der hund und die katze", "en" if i % 2 else "de") for i in range(60)]
     docs = spark.createDataFrame([*rows, (90, None, "en"), (91, "12 !", "en")], "doc_id long, text string, lang string")
