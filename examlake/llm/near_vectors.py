@@ -1,10 +1,11 @@
 """Near-duplicate vectors through an index of pivot permutations.
 
-Reference vectors (pivots) are taken from a bounded sample. A vector is described by
-its nearest pivots in order and stored in the inverted list of each. Vectors that
-meet in a list and share enough pivots are candidates if their coarse copies (one
-byte per component) nearly reach the threshold; what candidates connect is then
-compared in double precision, each pair in one place.
+Reference vectors (pivots) are taken from a bounded sample. A vector is stored in the
+inverted list of each of its nearest pivots; the more pivots there are, the more it
+keeps, since similar vectors then agree on each one less often. Vectors that meet in a
+list are candidates if their coarse copies (one byte per component) nearly reach the
+threshold; what candidates connect is then compared in double precision, each pair in
+one place.
 
 Defined results: a vector that is null, zero, or has a null or non-finite component
 links with nothing, and neither do vectors of different lengths. Equal vectors link
@@ -25,8 +26,7 @@ from examlake.llm.similar_groups import Pairs, connected, links_in_cells
 from examlake.session import ensure_checkpoint_dir
 
 THRESHOLD = 0.9
-NEAREST = 5
-SHARED = 2
+LEAST_NEAREST = 5
 ROWS_PER_PIVOT = 100
 MOST_PIVOTS = 4096
 #: Rounding to a byte moves a cosine by less than this.
@@ -43,7 +43,8 @@ def sample_pivots(vectors: DataFrame) -> np.ndarray:
 
 
 def _describe(classes: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """id, copies, the nearest pivots, and content: these pivots (4 bytes each) followed by the coarse vector."""
+    """id, copies, the nearest pivots (as many as the binary logarithm of their number), and the coarse vector as content."""
+    nearest = max(LEAST_NEAREST, int(np.ceil(np.log2(max(1, len(pivots))))))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
@@ -51,10 +52,9 @@ def _describe(classes: DataFrame, pivots: np.ndarray) -> DataFrame:
             for vector in part.column("vector"):
                 x = np.array(vector.as_py(), float)
                 width = min(len(x), pivots.shape[1])
-                best = np.argsort(-(pivots[:, :width] @ x[:width]), kind="stable")[:NEAREST].astype(np.int32)
+                best = np.argsort(-(pivots[:, :width] @ x[:width]), kind="stable")[:nearest]
                 near.append(best.tolist())
-                padded = np.resize(best, NEAREST) if len(best) else np.zeros(NEAREST, np.int32)
-                content.append(padded.tobytes() + np.round(x * (127 / np.abs(x).max())).astype(np.int8).tobytes())
+                content.append(np.round(x * (127 / np.abs(x).max())).astype(np.int8).tobytes())
             yield pa.record_batch([part.column("id"), part.column("copies"), pa.array(near, pa.list_(pa.int64())), pa.array(content, pa.binary())], ["id", "copies", "near", "content"])
 
     return classes.select("id", "copies", "vector").mapInArrow(describe, "id long, copies long, near array<long>, content binary")
@@ -83,14 +83,9 @@ def _same_length(match):
 
 def _candidates(threshold: float):
     def match(x: list[bytes], y: list[bytes]) -> Pairs:
-        head = 4 * NEAREST
-        bytes_ = [np.frombuffer(b"".join(side), np.uint8).reshape(len(side), -1) for side in (x, y)]
-        u, v = (b[:, head:].copy().view(np.int8).astype(np.float32) for b in bytes_)
+        u, v = (np.frombuffer(b"".join(side), np.int8).reshape(len(side), -1).astype(np.float32) for side in (x, y))
         u, v = (m / np.linalg.norm(m, axis=1, keepdims=True) for m in (u, v))
-        i, j = np.nonzero(u @ v.T >= threshold - SLACK)
-        p, q = (b[:, :head].copy().view(np.int32) for b in bytes_)
-        shared = sum((p[i, k, None] == q[j]).any(axis=1).astype(int) for k in range(NEAREST))
-        return i[shared >= SHARED], j[shared >= SHARED]
+        return np.nonzero(u @ v.T >= threshold - SLACK)
 
     return _same_length(match)
 

@@ -69,6 +69,18 @@ def test_vectors_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(len(x), len(rows)))
 
 
+def test_single_pairs_of_vectors_meet_among_many_pivots(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    pivots, x, y = (unit(rng.normal(size=(n, 64))) for n in (4096, 500, 500))
+    y = unit(y - (x * y).sum(axis=1, keepdims=True) * x)
+    near = 0.905 * x + math.sqrt(1 - 0.905**2) * y
+    monkeypatch.setattr(near_vectors, "sample_pivots", lambda _: pivots)
+    rows = list(enumerate([*x.tolist(), *near.tolist()]))
+    got = near_vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert got.where("n_links = 1").count() >= 0.995 * len(rows)
+
+
 def test_packing_is_gapless_and_complete(docs):
     rows = sequence_packing.pack_documents(docs, sequence_packing.default_tokenizer(), capacity=256).collect()
     used, whole = {}, Counter()
