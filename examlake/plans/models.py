@@ -161,14 +161,14 @@ def top_decile_classifier(bronze: DataFrame, train_edition: str = "2021", score_
 # --------------------------------------------------------------------------- clusters
 
 
-def municipality_profiles(bronze: DataFrame, min_candidates: int = 30) -> DataFrame:
+def municipality_profiles(bronze: DataFrame) -> DataFrame:
+    """Five mean area scores of every municipality in which at least one candidate has all five."""
     rows = bronze.where(F.col("NU_ANO").isin("2021", "2022") & F.col("CO_MUNICIPIO_PROVA").isNotNull())
     cond = F.lit(True)
     for c in SCORE_COLUMNS.values():
         cond = cond & reads_as_decimal(c)
     means = [F.avg(score_decimal(c).cast("double")).alias(f"MEDIA_{a}") for a, c in SCORE_COLUMNS.items()]
-    g = rows.where(cond).groupBy("CO_MUNICIPIO_PROVA").agg(F.count(F.lit(1)).alias("candidates"), *means)
-    return g.where(F.col("candidates") >= min_candidates)
+    return rows.where(cond).groupBy("CO_MUNICIPIO_PROVA").agg(F.count(F.lit(1)).alias("candidates"), *means)
 
 
 def municipality_score_clusters(bronze: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:

@@ -7,6 +7,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from examlake.codebooks import SCORE_COLUMNS
 from examlake.plans import approx, models
 
 SCORE = "CASE WHEN regexp_full_match({c}, '[0-9]+(\\.[0-9]+)?') THEN CAST({c} AS DOUBLE) END"
@@ -121,7 +122,10 @@ def test_classifier_beats_chance_on_the_held_out_edition(spark, sf01):
 def test_clusters_assign_every_municipality_once(spark, sf01):
     pdf = models.municipality_score_clusters_job(spark, sf01).toPandas()
     assert pdf.CO_MUNICIPIO_PROVA.is_unique
-    assert set(pdf.CLUSTER) <= set(range(5)) and pdf.candidates.min() >= 30
+    assert set(pdf.CLUSTER) <= set(range(5))
+    complete = " AND ".join(f"{SCORE.format(c=c)} IS NOT NULL" for c in SCORE_COLUMNS.values())
+    expected = q(sf01, f"SELECT CO_MUNICIPIO_PROVA, count(*) FROM c WHERE NU_ANO IN ('2021','2022') AND CO_MUNICIPIO_PROVA IS NOT NULL AND {complete} GROUP BY 1")
+    assert dict(zip(pdf.CO_MUNICIPIO_PROVA, pdf.candidates)) == dict(expected)
 
 
 def test_municipality_residuals_match_least_squares(spark, sf01):
