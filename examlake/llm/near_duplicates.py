@@ -8,6 +8,7 @@ exactly, shingle by shingle, each pair in one place.
 
 Defined results: a text without words (null, empty or blank) is like no other. A text
 of fewer than five words is one shingle. Repeated rows count as further documents.
+Documents without a doc_id are compared like all others, and come last in their group.
 """
 
 from __future__ import annotations
@@ -148,26 +149,29 @@ def _sketch(docs: DataFrame) -> DataFrame:
 
 
 def link_documents(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
-    """doc_id, text_key, n_links (other documents at least ``threshold`` alike) and group_id for every document.
+    """doc_id, text_key, n_links (other documents at least ``threshold`` alike), group_id and kept for every document.
 
     ``group_id`` is the smallest doc_id that links reach, the document's own included;
-    ``text_key`` is a hash of the text, which tells rows with one doc_id apart.
+    ``text_key`` is a hash of the text, which tells rows with one doc_id or none apart.
+    One doc_id and text of each group is ``kept``.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     sketches = _sketch(docs).checkpoint()
-    one = F.struct("doc_id", "text_key")
+    one = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
     classes = sketches.where("id is not null").groupBy("id").agg(F.count("*").alias("copies"), F.min(one).alias("one"), F.min(F.struct("content", "bands")).alias("s"))
-    classes = classes.select("id", "copies", "one.*", "s.*").checkpoint()
+    classes = classes.select("id", "copies", "one", "s.*").checkpoint()
 
     banded = classes.select(F.explode("bands").alias("key"), "id", "copies", "content")
     likely = links_in_cells(banded, _signature_array, _likely(needed_matches(threshold, tolerance)))
     candidates = connected(likely.select("id", "root").distinct().checkpoint())
 
-    members = candidates.join(classes, "id").select(F.col("root").alias("key"), "id", "copies", "doc_id", "text_key")
+    members = candidates.join(classes, "id").select(F.col("root").alias("key"), "id", "copies", "one")
     texts = docs.select("doc_id", F.col("text").alias("content"), F.xxhash64("text").alias("text_key"))
-    rows = texts.join(members, ["doc_id", "text_key"]).select("key", "id", "copies", "content").dropDuplicates(["id"])
+    same = F.col("doc_id").eqNullSafe(F.col("one.doc_id")) & (F.col("text_key") == F.col("one.text_key"))
+    rows = texts.join(members, same).select("key", "id", "copies", "content").dropDuplicates(["id"])
     links = links_in_cells(rows, _shingle_sets, _similar(threshold), block_rows=256).checkpoint()
-    return with_groups(sketches.select("doc_id", "text_key", "id"), classes.select("id", "copies", "doc_id"), links, "n_links", "group_id")
+    found = with_groups(sketches.select(one.alias("one"), "id"), classes.select("id", "copies", "one"), links, "n_links", "group")
+    return found.select("one.doc_id", "one.text_key", "n_links", F.col("group.doc_id").alias("group_id"), F.col("one").eqNullSafe(F.col("group")).alias("kept"))
 
 
 def with_groups(rows: DataFrame, classes: DataFrame, links: DataFrame, count: str, group: str) -> DataFrame:
@@ -181,13 +185,13 @@ def with_groups(rows: DataFrame, classes: DataFrame, links: DataFrame, count: st
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group stays, the one with the smallest doc_id. Of rows with equal doc_id and text, one stays."""
-    extra = link_documents(docs).where("doc_id != group_id").select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__extra"))
+    """One document of each group stays, the one with the smallest doc_id if any has one. Of rows with equal doc_id and text, one stays."""
+    extra = link_documents(docs).where("not kept").select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__extra"))
     keyed = docs.withColumn("__key", F.xxhash64("text"))
-    kept = keyed.join(extra, (F.col("doc_id") == F.col("__id")) & (F.col("__key") == F.col("__extra")), "left_anti")
+    kept = keyed.join(extra, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__key") == F.col("__extra")), "left_anti")
     return kept.dropDuplicates(["doc_id", "__key"]).select(*docs.columns)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate links and groups of all documents."""
-    return link_documents(spark.read.parquet(f"{folder}/documents.parquet")).drop("text_key")
+    return link_documents(spark.read.parquet(f"{folder}/documents.parquet")).drop("text_key", "kept")

@@ -56,6 +56,18 @@ def test_near_duplicates_equal_brute_force(docs):
     assert len(left) == len(set(left)) and {r.group_id for r in got} == set(left)
 
 
+def test_copies_without_an_id_stay_in_their_group(spark):
+    words = [[f"{name}{n}" for n in range(60)] for name in "ab"]
+    copy, near = ([" ".join(w) for w in words], [" ".join([*w[:30], "other", *w[31:]]) for w in words])
+    # Group a has one copy without an id, in group b no document has one.
+    rows = [(None, copy[0]), (7, copy[0]), (8, copy[0]), (5, near[0]), (None, copy[1]), (None, copy[1]), (None, near[1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_duplicates.link_documents(docs).collect()
+    assert Counter((r.doc_id, r.n_links, r.group_id) for r in got) == Counter([(None, 3, 5), (7, 3, 5), (8, 3, 5), (5, 3, 5), *[(None, 2, None)] * 3])
+    left = [(r.doc_id, r.text[0]) for r in near_duplicates.drop_near_duplicates(docs).collect()]
+    assert sorted(left, key=str) == [(5, "a"), (None, "b")]
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     centre = rng.normal(size=(30, 16))
