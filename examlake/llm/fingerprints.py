@@ -3,7 +3,9 @@
 Every window of 64 bytes gets a rank from its byte entropy: very regular windows
 (runs, tables) say little and rank last; among the rest, the less usual an entropy
 is for text, the better the rank. A window that is the best among 64 neighbours for
-at least 16 neighbourhoods is a feature. Features enter a chain of 2,048-bit Bloom
+at least 16 neighbourhoods is a feature. An edit would leave few such windows of a short
+text whole, so under 512 bytes every window of 8 bytes is a feature as well, and under
+32 bytes every window of 3. Features enter a chain of 2,048-bit Bloom
 filters, 160 to a filter, five bits each.
 
 Two digests are compared filter by filter: the overlap of set bits beyond what
@@ -12,7 +14,7 @@ takes its best match, and the likeness is their mean weighted by features.
 
 Defined results: a null text counts as empty. Equal texts have equal digests and
 likeness 1. An empty text has an empty digest, like only to another empty one. A text
-shorter than a window is one feature.
+shorter than three bytes is one feature.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ from examlake.llm.byte_spans import Texts, mix, slices
 from examlake.llm.key_ranges import even_cuts, range_number
 
 WINDOW = 64
+#: Shorter windows, and the size under which a text has them. Ranges overlap, so that an edit which moves a text across a bound leaves common features.
+SHORT_WINDOWS = ((8, 512), (3, 32))
 POPULAR = 16
 BITS = 2048
 HASHES = 5
@@ -58,10 +62,16 @@ def _entropy_sums(data: np.ndarray) -> np.ndarray:
 
 
 def _features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Row and hash of every feature, in order of place, each once per text."""
+    """Row and hash of every feature, long windows first and then in order of place, each once per text."""
     start, end = texts.bounds[:-1], texts.bounds[1:]
-    short = np.flatnonzero((end - start < WINDOW) & (end > start))
-    row, at, to = short, start[short], end[short]
+    tiny = np.flatnonzero((end - start < SHORT_WINDOWS[-1][0]) & (end > start))
+    row, at, to = tiny, start[tiny], end[tiny]
+    for window, below in SHORT_WINDOWS:
+        short = np.flatnonzero((end - start >= window) & (end - start < below))
+        runs = end[short] - start[short] - window + 1
+        owner = np.repeat(short, runs)
+        place = start[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(runs) - runs, runs)
+        row, at, to = np.concatenate([row, owner]), np.concatenate([at, place]), np.concatenate([to, place + window])
     if (end - start >= WINDOW).any():
         sums = _entropy_sums(texts.data)
         n = len(sums)
@@ -89,11 +99,11 @@ def _features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         to = np.concatenate([to, place[chosen] + WINDOW])
     digest = texts.hashes(at, to)
     order = np.lexsort((at, digest, row))
-    row, at, digest = row[order], at[order], digest[order]
+    row, at, to, digest = row[order], at[order], to[order], digest[order]
     fresh = np.ones(len(row), bool)
     fresh[1:] = (row[1:] != row[:-1]) | (digest[1:] != digest[:-1])
-    row, at, digest = row[fresh], at[fresh], digest[fresh]
-    order = np.lexsort((at, row))
+    row, at, to, digest = row[fresh], at[fresh], to[fresh], digest[fresh]
+    order = np.lexsort((at, at - to, row))
     return row[order], digest[order]
 
 

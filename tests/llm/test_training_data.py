@@ -185,6 +185,14 @@ def test_fingerprints(docs):
     assert all(0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1 for r in got)
 
 
+def test_short_texts_are_like_their_edited_form(spark):
+    rng = random.Random(8)
+    sizes = [4, 7, 12, 31, 33, 50, 63, 65, 84, 100, 150, 257, 300, 511, 513]
+    rows = [(i, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz é", k=n))) for i, n in enumerate(sizes * 3)]
+    for r in fingerprints.fingerprint_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        assert r.near_edited > max(0.3, r.near_next)
+
+
 def test_longest_url_rule_wins(spark):
     urls = [None, "x", "http://EXAMPLE.net/en/a?b", "http://a.example.net/de/", "http://notexample.com/de/", "http://w.example.com/de/x", "http://net", "http://a.org/fr/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
