@@ -12,7 +12,6 @@ packed as often as they occur. Other columns play no part.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 import os
 import zlib
 
@@ -25,6 +24,7 @@ from pyspark.sql import types as T
 
 from examlake.llm.byte_spans import slices
 from examlake.llm.pattern_packing import pack_histogram
+from examlake.llm.word_encoder import word_encoder
 from examlake.session import ensure_checkpoint_dir
 
 CAPACITY = 2048
@@ -32,16 +32,6 @@ END_ID = 0
 VOCABULARY = "byte_bpe_50k.json"
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already fill the cores
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
-
-
 def cut_points(length: int, capacity: int) -> list[int]:
     """Where the pieces of a document start; all pieces but the first are full."""
     return [0, *range(length % capacity or capacity, length, capacity)]
@@ -53,10 +43,9 @@ def _pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, task = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
         for part in slices(batches):
-            texts = [t or "" for t in part.column("text").to_pylist()]
             rows = []
-            for i, encoding in enumerate(_tokenizer(tokenizer_path).encode_batch(texts, add_special_tokens=False)):
-                ids = np.array([*encoding.ids, END_ID], "<u4")
+            for i, text in enumerate(part.column("text").to_pylist()):
+                ids = np.frombuffer(word_encoder(tokenizer_path).encode(text) + END_ID.to_bytes(4, "little"), "<u4")
                 starts = cut_points(len(ids), capacity)
                 for n, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)])):
                     rows.append((i, n, a, b - a, zlib.crc32(ids[a:b].tobytes()), task, seen[b - a]))
