@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 FILE_BYTES = 1 << 26
-READ_BYTES = 1 << 22
+READ_BYTES = 1 << 21
 INDEX_ROWS = 1 << 13
 
 _POLYNOMIAL = 0x82F63B78  # CRC-32C, bits reversed
@@ -125,30 +125,31 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/index")
 
 
-def read_record_files(index: DataFrame, folder: str) -> DataFrame:
-    """The records that ``index`` names, in its order: its columns and ``record``, checked.
+def records_of(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Inside a task: index rows in, the same rows with their checked ``record`` out.
 
     Records that follow each other in a file and in the index are read at once, a few
     megabytes at a time; others one by one.
     """
+    storage, root = pyarrow.fs.FileSystem.from_uri(folder)
+    name, source = None, None
+    for batch in batches:
+        files, offsets, sizes = (batch.column(c).to_pylist() for c in ("file", "offset", "size"))
+        at = 0
+        while at < len(files):
+            to, end = at + 1, offsets[at] + sizes[at]
+            while to < len(files) and files[to] == files[at] and offsets[to] == end and end - offsets[at] < READ_BYTES:
+                end += sizes[to]
+                to += 1
+            if files[at] != name:
+                name, source = files[at], storage.open_input_file(f"{root}/records/{files[at]}")
+            data = source.read_at(end - offsets[at], offsets[at])
+            records = [unframe(data[o - offsets[at] : o - offsets[at] + s]) for o, s in zip(offsets[at:to], sizes[at:to])]
+            part = batch.slice(at, to - at)
+            yield pa.record_batch([*part.columns, pa.array(records, pa.binary())], [*part.schema.names, "record"])
+            at = to
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = pyarrow.fs.FileSystem.from_uri(folder)
-        name, source = None, None
-        for batch in batches:
-            files, offsets, sizes = (batch.column(c).to_pylist() for c in ("file", "offset", "size"))
-            at = 0
-            while at < len(files):
-                to, end = at + 1, offsets[at] + sizes[at]
-                while to < len(files) and files[to] == files[at] and offsets[to] == end and end - offsets[at] < READ_BYTES:
-                    end += sizes[to]
-                    to += 1
-                if files[at] != name:
-                    name, source = files[at], storage.open_input_file(f"{root}/records/{files[at]}")
-                data = source.read_at(end - offsets[at], offsets[at])
-                records = [unframe(data[o - offsets[at] : o - offsets[at] + s]) for o, s in zip(offsets[at:to], sizes[at:to])]
-                part = batch.slice(at, to - at)
-                yield pa.record_batch([*part.columns, pa.array(records, pa.binary())], [*part.schema.names, "record"])
-                at = to
-
-    return index.mapInArrow(read, T.StructType([*index.schema.fields]).add("record", "binary"))
+
+def read_record_files(index: DataFrame, folder: str) -> DataFrame:
+    """The records that ``index`` names, in its order: its columns and ``record``."""
+    return index.mapInArrow(lambda batches: records_of(batches, folder), T.StructType([*index.schema.fields]).add("record", "binary"))

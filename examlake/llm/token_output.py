@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from examlake.llm.byte_spans import slices
-from examlake.llm.record_files import read_index, read_record_files, write_record_files
+from examlake.llm.record_files import read_index, records_of, write_record_files
 from examlake.llm.word_encoder import word_encoder
 from examlake.session import fresh_location
 
@@ -65,37 +65,39 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
     return index.join(base, "part").withColumn("start", F.col("base") + F.col("before")).drop("base", "before")
 
 
+def _ids_of(batch: pa.RecordBatch) -> list[np.ndarray]:
+    pairs = zip(batch.column("record").to_pylist(), batch.column("id_bytes").to_pylist())
+    return [np.frombuffer(record, f"<u{width}") for record, width in pairs]
+
+
 def read_token_files(index: DataFrame, folder: str) -> DataFrame:
     """The columns of ``index`` and ``ids``, the token ids of each record it names, in its order."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            widths, records = batch.column("id_bytes").to_pylist(), batch.column("record").to_pylist()
-            ids = [np.frombuffer(r, f"<u{w}").astype(np.int64) for r, w in zip(records, widths)]
-            kept = batch.select(names)
-            yield pa.record_batch([*kept.columns, pa.array(ids, pa.list_(pa.int64()))], [*names, "ids"])
+        for batch in records_of(batches, folder):
+            ids = pa.array([i.astype(np.int64) for i in _ids_of(batch)], pa.list_(pa.int64()))
+            yield pa.record_batch([*batch.columns[:-1], ids], [*batch.schema.names[:-1], "ids"])
 
-    names = index.columns
-    return read_record_files(index, folder).mapInArrow(decode, T.StructType([*index.schema.fields]).add("ids", T.ArrayType(T.LongType())))
+    return index.mapInArrow(decode, T.StructType([*index.schema.fields]).add("ids", T.ArrayType(T.LongType())))
 
 
-def token_checksums(tokens: DataFrame) -> DataFrame:
-    """``tokens`` with the length and CRC-32 of its ids instead of ``ids``: n_tokens, ids_crc32.
+def token_checksums(index: DataFrame, folder: str) -> DataFrame:
+    """doc_id and start of each record that ``index`` names, with n_tokens and ids_crc32 as read from the files.
 
-    The checksum is that of the ids as little-endian unsigned 32-bit integers.
+    The checksum is the CRC-32 of the ids as little-endian unsigned 32-bit integers. It
+    serves to compare a copy of the files, or files of another width, without moving ids.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids")
-            values, cuts = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
-            crc = [zlib.crc32(values[a:b].tobytes()) for a, b in zip(cuts, cuts[1:])]
-            kept = batch.select(names)
-            yield pa.record_batch([*kept.columns, pa.array(np.diff(cuts), pa.int64()), pa.array(crc, pa.int64())], [*names, "n_tokens", "ids_crc32"])
+        for batch in records_of(batches, folder):
+            ids = _ids_of(batch)
+            lengths, checksums = [len(i) for i in ids], [zlib.crc32(i.astype("<u4").tobytes()) for i in ids]
+            columns = [batch.column("doc_id"), batch.column("start"), pa.array(lengths, pa.int64()), pa.array(checksums, pa.int64())]
+            yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    names = [c for c in tokens.columns if c not in ("ids", "n_tokens")]
-    out = T.StructType([tokens.schema[c] for c in names]).add("n_tokens", "long").add("ids_crc32", "long")
-    return tokens.mapInArrow(digest, out)
+    columns = T.StructType([index.schema["doc_id"], index.schema["start"]]).add("n_tokens", "long").add("ids_crc32", "long")
+    places = index.select("doc_id", "start", "file", "offset", "size", "id_bytes")
+    return places.mapInArrow(digest, columns)
 
 
 def default_tokenizer() -> str:
@@ -107,5 +109,4 @@ def tokens_read_back(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, read them back, and report place, length and checksum of each."""
     files = fresh_location(spark, "token-files")
     write_token_files(spark.read.parquet(f"{folder}/documents.parquet"), files, default_tokenizer())
-    tokens = read_token_files(token_index(spark, files).select("doc_id", "start", "file", "offset", "size", "id_bytes"), files)
-    return token_checksums(tokens).select("doc_id", "start", "n_tokens", "ids_crc32")
+    return token_checksums(token_index(spark, files), files)

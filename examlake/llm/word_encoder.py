@@ -13,13 +13,16 @@ import os
 import re
 from struct import pack
 
+_LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
+
 # A word before white space or punctuation, other visible text, white space up to the
 # space that belongs to the next word. The separators 0x1C to 0x1F are white space to
 # Python, not to tokenizers.
 _PARTS = re.compile(
-    r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[ .,;:!?\n])"
+    rf" ?[{_LETTER}]+(?=[ .,;:!?\n])"
     r"| ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+"
 )
+_PLAIN = re.compile(f" ?[{_LETTER}]+")
 
 #: A worker remembers between one and two times so many parts, of at most so many characters.
 REMEMBERED = 1 << 17
@@ -40,6 +43,14 @@ class WordEncoder:
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
         self.vocabulary_size = self._tokenizer.get_vocab_size()
+        # In plain words, what comes before the merges turns every character into others by itself.
+        self._merge = self._tokenizer.model.tokenize
+        self._characters = {i: self._prepared(chr(i)) for i in range(256) if chr(i) == " " or _PLAIN.fullmatch(chr(i))}
+
+    def _prepared(self, character: str) -> str:
+        normalizer = self._tokenizer.normalizer
+        text = normalizer.normalize_str(character) if normalizer else character
+        return "".join(part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers; none for a null text."""
@@ -51,7 +62,10 @@ class WordEncoder:
         if not missing:
             return b"".join(map(self._recent.__getitem__, parts))
         new = [p for p in missing if p not in self._older]
-        ids = {p: self._older[p] for p in missing if p in self._older} | dict(zip(new, self._ids(new)))
+        ids = {p: self._older[p] for p in missing if p in self._older}
+        ids |= {p: self._plain_ids(p) for p in new if _PLAIN.fullmatch(p)}
+        other = [p for p in new if p not in ids]
+        ids |= zip(other, self._ids(other))
         long = {p: ids.pop(p) for p in new if len(p) > LONGEST}
         if len(self._recent) + len(ids) > self._remembered:  # words seen lately stay, the others go
             self._older, self._recent = self._recent, {}
@@ -59,6 +73,10 @@ class WordEncoder:
         self._recent |= ids
         return b"".join([long[p] if p in long else self._recent[p] for p in parts] if long else map(self._recent.__getitem__, parts))
 
+    def _plain_ids(self, word: str) -> bytes:
+        ids = [t.id for t in self._merge(word.translate(self._characters))]
+        return pack(f"<{len(ids)}I", *ids)
+
     def _ids(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in encodings)]

@@ -144,7 +144,7 @@ def test_repaired_conversations(spark):
 def test_remembered_words_have_the_ids_of_plain_tokenising(tokenizer):
     plain, encoder = Tokenizer.from_file(tokenizer()), WordEncoder(tokenizer(), remembered=50)
     rng = random.Random(2)
-    pieces = [*"ab1.,'!\n\t \x1c\x85 ​　", "  ", "é", "é", "İ", "it's", "<|endoftext|>", "\U0001f600", "word " * 3, "x" * 60]
+    pieces = [*"abÀÿß1.,'!\n\t \x1c\x85 ​　", "  ", "é", "é", "İ", "it's", "<|endoftext|>", "\U0001f600", "word " * 3, "x" * 60]
     for text in [None, "", *("".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(3000))]:
         ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
         assert ids == plain.encode(text or "", add_special_tokens=False).ids, text
@@ -175,7 +175,7 @@ def test_token_files_round_trip(spark):
         want.append((doc_id, at, ids))
         at += len(ids)
     assert sorted(((r.doc_id, r.start, r.ids) for r in tokens.collect()), key=lambda r: r[1]) == want
-    digests = {r.start: (r.n_tokens, r.ids_crc32) for r in token_output.token_checksums(tokens).collect()}
+    digests = {r.start: (r.n_tokens, r.ids_crc32) for r in token_output.token_checksums(index, folder).collect()}
     assert digests == {start: (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())) for _, start, ids in want}
     # The index may be read in any order, here the longest records first.
     shuffled = token_output.read_token_files(index.orderBy("size", ascending=False).coalesce(1), folder).collect()
