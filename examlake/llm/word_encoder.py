@@ -25,12 +25,15 @@ _PARTS = re.compile(
 _PLAIN = re.compile(f" ?[{_LETTER}]+")
 
 #: A worker remembers between one and two times so many parts, of at most so many characters.
-REMEMBERED = 1 << 17
+REMEMBERED = 1 << 18
 LONGEST = 40
 
 
-class WordEncoder:
-    """Encodes texts with the ``tokenizers`` file at ``path``, adding no special tokens."""
+class WordEncoder(dict):
+    """Encodes texts with the ``tokenizers`` file at ``path``, adding no special tokens.
+
+    As a dictionary it holds the ids of the parts met lately; others are encoded when asked for.
+    """
 
     def __init__(self, path: str, remembered: int = REMEMBERED):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already fill the cores
@@ -40,7 +43,6 @@ class WordEncoder:
         special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile("|".join(special) or r"(?!)")
         self._remembered = remembered
-        self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         # In plain words, what comes before the merges turns every character into others by itself.
@@ -56,31 +58,29 @@ class WordEncoder:
         """The ids of ``text`` as little-endian unsigned 32-bit integers; none for a null text."""
         text = text or ""
         if self._special.search(text):  # these cut a text before its white space does
-            return self._ids([text])[0]
-        parts = _PARTS.findall(text)
-        missing = set(parts).difference(self._recent)
-        if not missing:
-            return b"".join(map(self._recent.__getitem__, parts))
-        new = [p for p in missing if p not in self._older]
-        ids = {p: self._older[p] for p in missing if p in self._older}
-        ids |= {p: self._plain_ids(p) for p in new if _PLAIN.fullmatch(p)}
-        other = [p for p in new if p not in ids]
-        ids |= zip(other, self._ids(other))
-        long = {p: ids.pop(p) for p in new if len(p) > LONGEST}
-        if len(self._recent) + len(ids) > self._remembered:  # words seen lately stay, the others go
-            self._older, self._recent = self._recent, {}
-            ids |= {p: self._older[p] for p in set(parts).difference(ids, long)}
-        self._recent |= ids
-        return b"".join([long[p] if p in long else self._recent[p] for p in parts] if long else map(self._recent.__getitem__, parts))
-
-    def _plain_ids(self, word: str) -> bytes:
-        ids = [t.id for t in self._merge(word.translate(self._characters))]
+            return self._whole(text)
+        return b"".join(map(self.__getitem__, _PARTS.findall(text)))
+
+    def __missing__(self, part: str) -> bytes:
+        if len(part) > LONGEST:
+            return self._whole(part)
+        ids = self._older.get(part)
+        if ids is None:
+            if _PLAIN.fullmatch(part):
+                tokens = [t.id for t in self._merge(part.translate(self._characters))]
+                ids = pack(f"<{len(tokens)}I", *tokens)
+            else:
+                ids = self._whole(part)
+        if len(self) >= self._remembered:  # parts met since the last time stay, the others go
+            self._older = dict(self)
+            self.clear()
+        self[part] = ids
+        return ids
+
+    def _whole(self, text: str) -> bytes:
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return pack(f"<{len(ids)}I", *ids)
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in encodings)]
-
 
 @lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
