@@ -48,7 +48,7 @@ def split_delivered_lines(lines: DataFrame, good_path: str, quarantine_path: str
     storage.overwrite_schema(quarantined_lines(lines), quarantine_path, fmt)
 
 
-def _silver_shape(df: DataFrame) -> DataFrame:
+def with_silver_columns(df: DataFrame) -> DataFrame:
     """Silver columns (missing ones NULL), edition and file last as the partition columns."""
     body = [c for c in SILVER_COLUMNS if c != "NU_ANO"]
     cols = [F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in body]
@@ -81,7 +81,7 @@ class SilverWithDeliveries:
 
     def load_bronze(self, bronze: DataFrame) -> None:
         """Replace the table with the bronze silver rows of both editions (NULL file partition)."""
-        storage.overwrite_partitioned(_silver_shape(silver_editions(bronze)), self.table_path, ["NU_ANO", "NO_ARQUIVO"], self.fmt)
+        storage.overwrite_partitioned(with_silver_columns(silver_editions(bronze)), self.table_path, ["NU_ANO", "NO_ARQUIVO"], self.fmt)
 
     def processed_files(self, spark: SparkSession) -> DataFrame:
         schema = StructType([StructField("NO_ARQUIVO", StringType())])
@@ -98,7 +98,7 @@ class SilverWithDeliveries:
         records = parse_delivered_files(lines).where(
             F.col("NU_NOTA_REDACAO").isNotNull() & F.col("NU_ANO").isin(*EDITIONS)
         )
-        storage.replace_partitions(_silver_shape(records), self.table_path, ["NU_ANO", "NO_ARQUIVO"], self.fmt)
+        storage.replace_partitions(with_silver_columns(records), self.table_path, ["NU_ANO", "NO_ARQUIVO"], self.fmt)
 
     def log_files(self, lines: DataFrame) -> None:
         storage.append(lines.select("NO_ARQUIVO").distinct(), self.log_path, self.fmt)

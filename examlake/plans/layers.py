@@ -200,6 +200,14 @@ def store_gold(spark: SparkSession, silver_rows: DataFrame, lake: Lake) -> DataF
     return catalog.read_catalog_table(spark, lake.database, GOLD_TABLE)
 
 
+def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The stored silver rows of all editions; one read each, as some formats take no list of paths."""
+    first, *others = (storage.read_path(spark, lake.silver_path(e), lake.fmt) for e in EDITIONS)
+    for rows in others:
+        first = first.unionByName(rows)
+    return first
+
+
 def read_gold(spark: SparkSession, lake: Lake) -> DataFrame:
     return storage.read_path(spark, lake.gold_path, lake.fmt)
 
@@ -356,8 +364,7 @@ def build_gold_all_editions(spark: SparkSession, folder: str) -> DataFrame:
     bronze = _bronze(spark, folder)
     for e in EDITIONS:
         store_silver(spark, bronze, e, lake)
-    both = storage.read_path(spark, [lake.silver_path(e) for e in EDITIONS], lake.fmt)
-    stored = store_gold(spark, both, lake)
+    stored = store_gold(spark, read_silver(spark, lake), lake)
     return stored.select("INSCRICAO", "NU_ANO", "FAIXA_ETARIA", "SG_UF_PROVA", "NU_NOTA_REDACAO", "YEAR")
 
 
