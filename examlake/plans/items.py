@@ -173,6 +173,32 @@ def item_discrimination(bronze: DataFrame, items: DataFrame) -> DataFrame:
     return g.select("CO_ITEM", n.cast("bigint").alias("responders"), r.alias("R_PB"))
 
 
+def item_bias_by_sex(bronze: DataFrame, items: DataFrame) -> DataFrame:
+    """Mantel-Haenszel odds ratio of each kept item between the sexes, among equal raw scores.
+
+    ODDS_RATIO above 1 means that men do better on the item than women of the same raw
+    score; DELTA is the same on the scale that testing programmes use. Answers are counted per
+    booklet position, raw score and sex before anything else is joined or divided.
+    """
+    rows = _flag_rows(bronze.where(F.col("TP_SEXO").isin("M", "F")), items, ["TP_SEXO"])
+    answers = rows.select(BOOKLET, "TP_SEXO", "__t", F.posexplode("__flags").alias("__p0", "__x"))
+    counts = answers.groupBy(BOOKLET, (F.col("__p0") + 1).alias("__pos"), "__t").agg(*[
+        F.count(F.when((F.col("TP_SEXO") == sex) & (F.col("__x") == right), 1)).alias(name)
+        for name, sex, right in (("__a", "M", 1), ("__b", "M", 0), ("__c", "F", 1), ("__d", "F", 0))
+    ])
+    kept = _position_items(items).where(F.col("IN_ITEM_ABAN") == 0)
+    strata = lookup_join(counts, kept, on=[BOOKLET, "__pos"], how="inner").groupBy("NU_ANO", "CO_ITEM", "__t").agg(
+        *[F.sum(c).alias(c) for c in ("__a", "__b", "__c", "__d")]
+    )
+    a, b, c, d = (F.col(x).cast("double") for x in ("__a", "__b", "__c", "__d"))
+    g = strata.groupBy("NU_ANO", "CO_ITEM").agg(
+        F.sum(F.col("__a") + F.col("__b")).alias("male"), F.sum(F.col("__c") + F.col("__d")).alias("female"),
+        F.sum(a * d / (a + b + c + d)).alias("__ad"), F.sum(b * c / (a + b + c + d)).alias("__bc"),
+    )
+    ratio = F.when(F.col("__bc") > 0, F.col("__ad") / F.col("__bc"))
+    return g.select("NU_ANO", "CO_ITEM", "male", "female", ratio.alias("ODDS_RATIO"), F.when(ratio > 0, -2.35 * F.log(ratio)).alias("DELTA"))
+
+
 def identical_answer_patterns(bronze: DataFrame, max_blanks: int = 5) -> DataFrame:
     """Groups of different registrations at one municipality and booklet with identical answers."""
     keys = ["NU_ANO", "CO_MUNICIPIO_PROVA", BOOKLET, ANSWERS]
@@ -419,6 +445,10 @@ math_score_vs_correct_answers_job = _over_items(math_score_vs_correct_answers)
 response_record_checks_job = _over_items(response_record_checks)
 
 
+def item_bias_by_sex_job(spark: SparkSession, folder: str) -> DataFrame:
+    return item_bias_by_sex(candidates(spark, folder), test_items(spark, folder))
+
+
 def identical_answer_patterns_job(spark: SparkSession, folder: str) -> DataFrame:
     return identical_answer_patterns(candidates(spark, folder))
 

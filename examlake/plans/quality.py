@@ -213,6 +213,35 @@ def counts_by_normalized_municipality(bronze: DataFrame) -> DataFrame:
     )
 
 
+def resolve_municipality_codes(bronze: DataFrame, reference: DataFrame) -> DataFrame:
+    """Each record's municipality code, found by state and typed name where it is missing or unknown.
+
+    METODO says how: GIVEN (the code is known and kept), NAME (one municipality of the
+    state has that name), AMBIGUOUS (several have it) or NONE. Names are compared
+    without regard to case, accents, blanks and encoding slips, and normalised once per
+    distinct state and typed name, not per record.
+    """
+    ensure_library_on_workers(bronze.sparkSession)
+    known = reference.select(F.col("CO_MUNICIPIO").alias("__known"))
+    rows = lookup_join(bronze, known, F.col("CO_MUNICIPIO_PROVA") == F.col("__known"))
+    typed = rows.where(F.col("__known").isNull()).select(
+        F.col("CO_UF_PROVA").alias("__uf"), F.col("NO_MUNICIPIO_PROVA").alias("__typed")
+    ).dropna().distinct()
+    names = reference.groupBy(F.col("CO_UF").cast("string").alias("__uf"), name_key("NO_MUNICIPIO").alias("__key")).agg(
+        F.count(F.lit(1)).cast("int").alias("__matches"), F.min("CO_MUNICIPIO").alias("__code")
+    )
+    found = typed.withColumn("__key", name_key("__typed")).join(names, ["__uf", "__key"]).drop("__key")
+    resolved = rows.join(found, (F.col("CO_UF_PROVA") == F.col("__uf")) & (F.col("NO_MUNICIPIO_PROVA") == F.col("__typed")), "left")
+    given = F.col("__known").isNotNull()
+    matches = F.when(given, 1).otherwise(F.coalesce("__matches", F.lit(0)))
+    return resolved.select(
+        "NU_INSCRICAO", "NU_ANO", "CO_MUNICIPIO_PROVA",
+        F.when(given, F.col("__known")).when(matches == 1, F.col("__code")).alias("CO_MUNICIPIO"),
+        F.when(given, "GIVEN").when(matches == 1, "NAME").when(matches > 1, "AMBIGUOUS").otherwise("NONE").alias("METODO"),
+        matches.alias("matches"),
+    )
+
+
 def score_text_audit(bronze: DataFrame) -> DataFrame:
     pairs = ", ".join(f"'{a}', {c}" for a, c in SCORE_COLUMNS.items())
     long = bronze.select(F.expr(f"stack({len(SCORE_COLUMNS)}, {pairs}) AS (area, score)"))
@@ -270,6 +299,19 @@ def counts_by_normalized_municipality_job(spark: SparkSession, folder: str) -> D
     return counts_by_normalized_municipality(candidates(spark, folder))
 
 
+def store_resolved_codes(bronze: DataFrame, reference: DataFrame, path: str, review_path: str, fmt=storage.DEFAULT_FORMAT) -> DataFrame:
+    """Write all records with their resolved codes, and those left without one to a review table."""
+    storage.overwrite_schema(resolve_municipality_codes(bronze, reference), path, fmt)
+    resolved = storage.read_path(bronze.sparkSession, path, fmt)
+    storage.overwrite_schema(resolved.where(F.col("CO_MUNICIPIO").isNull()), review_path, fmt)
+    return resolved
+
+
+def resolve_municipality_codes_job(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_location(spark, "municipality-codes")
+    return store_resolved_codes(candidates(spark, folder), municipalities(spark, folder), f"{root}/resolved", f"{root}/review")
+
+
 def score_text_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     return score_text_audit(candidates(spark, folder))
 

@@ -83,3 +83,28 @@ def refresh_results_from_all_sources(spark: SparkSession, folder: str) -> DataFr
     lake = layers.Lake(fresh_location(spark, "results"), fresh_database_name())
     sources = (read(spark, folder) for read in (candidates, delivered_lines, score_revisions))
     return refresh_results(spark, *sources, lake, run="first")
+
+
+# The same means in DuckDB. It reads the input tables and ``delivered_records``, the parsed delivered files.
+_AREAS = {"CN": "CIENCIA_NATUREZA", "CH": "CIENCIA_HUMANAS", "LC": "LINGUAGEM_CODIGOS", "MT": "MATEMATICA", "REDACAO": "REDACAO"}
+STATE_MEANS_SQL = f"""
+WITH rev AS (
+  SELECT NU_INSCRICAO, NU_ANO, upper(trim(SG_AREA)) AS area, last(struct_pack(v := NU_NOTA_NOVA) ORDER BY DT_REVISAO, ID_REVISAO) AS nova
+  FROM score_revisions GROUP BY ALL
+), rec AS (
+  SELECT NU_INSCRICAO, NU_ANO, SG_UF_PROVA, {', '.join(f'NU_NOTA_{a}' for a in _AREAS)} FROM exam_candidates
+  UNION ALL
+  SELECT NU_INSCRICAO, NU_ANO, SG_UF_PROVA, {', '.join(f'NU_NOTA_{a}' for a in _AREAS)} FROM delivered_records
+), cur AS (
+  SELECT rec.NU_INSCRICAO AS id, CAST(rec.NU_ANO AS INTEGER) AS YEAR, SG_UF_PROVA AS UF_PROVA,
+    {', '.join(f'CASE WHEN r{a}.nova IS NULL THEN NU_NOTA_{a} ELSE r{a}.nova.v END AS {a}' for a in _AREAS)}
+  FROM rec {' '.join(f"LEFT JOIN rev r{a} ON r{a}.NU_INSCRICAO = rec.NU_INSCRICAO AND r{a}.NU_ANO = rec.NU_ANO AND r{a}.area = '{a}'" for a in _AREAS)}
+  WHERE rec.NU_ANO IN ('2021', '2022')
+), num AS (
+  SELECT YEAR, UF_PROVA, {', '.join(f"CASE WHEN regexp_full_match({a}, '[0-9]+([.][0-9]+)?') THEN CAST({a} AS DECIMAL(18,6)) END AS {a}" for a in _AREAS)}
+  FROM cur WHERE id IS NOT NULL AND {' AND '.join(f'{a} IS NOT NULL' for a in _AREAS)}
+)
+SELECT YEAR, UF_PROVA, count(*) AS candidates,
+  {', '.join(f"CAST((CAST(sum({a}) * 1000000 AS HUGEINT) * 200 + count({a}) * 1000000) // nullif(count({a}) * 2000000, 0) AS DOUBLE) / 100 AS MEDIA_{n}" for a, n in _AREAS.items())}
+FROM num GROUP BY YEAR, UF_PROVA
+"""

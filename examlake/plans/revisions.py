@@ -139,6 +139,29 @@ def revision_history(revisions: DataFrame) -> DataFrame:
     )
 
 
+def score_revision_audit_trail(bronze: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Five rows per record, one per area: the original score, its revisions in order, the current score.
+
+    Revisions are gathered per record first, so records are joined once and then
+    spread over their areas without another shuffle.
+    """
+    entry = F.struct("DT_REVISAO", "ID_REVISAO", "NU_NOTA_NOVA", "TP_MOTIVO", "DT_RECEBIDO")
+    chains = unique_revisions(revisions).groupBy(F.col("NU_INSCRICAO").alias("__rid"), F.col("NU_ANO").alias("__ryear")).agg(
+        *[F.array_sort(F.collect_list(F.when(F.col("SG_AREA") == area, entry))).alias(f"__{area}") for area in SCORE_COLUMNS]
+    )
+    match = (F.col("NU_INSCRICAO") == F.col("__rid")) & (F.col("NU_ANO") == F.col("__ryear"))
+    joined = bronze.select("NU_INSCRICAO", "NU_ANO", *SCORE_COLUMNS.values()).join(chains, match, "left")
+    parts = ", ".join(f"'{area}', {column}, __{area}" for area, column in SCORE_COLUMNS.items())
+    rows = joined.select("NU_INSCRICAO", "NU_ANO", F.expr(f"stack({len(SCORE_COLUMNS)}, {parts}) AS (SG_AREA, NOTA_ORIGINAL, __chain)"))
+    fields = ["ID_REVISAO", "NU_NOTA_NOVA", "TP_MOTIVO", "DT_REVISAO", "DT_RECEBIDO"]
+    ordered = F.transform("__chain", lambda r: F.struct(*[r[f].alias(f) for f in fields]))
+    last = F.try_element_at("__chain", F.lit(-1))
+    return rows.select(
+        "NU_INSCRICAO", "NU_ANO", "SG_AREA", "NOTA_ORIGINAL", F.coalesce(ordered, F.array()).alias("REVISOES"),
+        F.when(last.isNotNull(), last["NU_NOTA_NOVA"]).otherwise(F.col("NOTA_ORIGINAL")).alias("NOTA_ATUAL"),
+    )
+
+
 def late_revision_report(revisions: DataFrame) -> DataFrame:
     """Revisions, late ones (over a day) and the longest arrival delay per edition and area."""
     r = unique_revisions(revisions)
@@ -205,6 +228,10 @@ def revision_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return revision_history(score_revisions(spark, folder))
 
 
+def score_revision_audit_trail_job(spark: SparkSession, folder: str) -> DataFrame:
+    return score_revision_audit_trail(candidates(spark, folder), score_revisions(spark, folder))
+
+
 def late_revision_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return late_revision_report(score_revisions(spark, folder))
 
