@@ -5,12 +5,13 @@ Two words are near if one inserted, deleted or replaced code point turns one int
 other. A word's form is its most frequent near word (ties: the least in code-point
 order), if that is so many times as frequent; its root is where following forms ends.
 
-Near words are found in a trie that is a table of edges. All words walk it at once: a
-state is what is left of a word, the node reached and whether an edit was made, and
-every round joins all states with the edges of their nodes. A word starts on its own
-path in the middle, so only edits in its second half are found; those in the first half
-are found by the same walk with all words reversed. That keeps every word away from the
-crowded nodes near the root.
+Near words are found in a trie that is a table of edges, stored by depth. All words
+walk it at once, level by level: a state is what is left of a word, the node reached and
+whether an edit was made, and every round joins the states of one depth with the edges
+there. An edge knows the letters that follow it, so states with nowhere to go are never
+shuffled. A word starts on its own path in the middle, so only edits in its second half
+are found; those in the first half are found by the same walk with all words reversed.
+That keeps every word away from the crowded nodes near the root.
 
 Defined results: null and empty texts hold no words; an empty table gives no rows;
 repeated rows count as often as they occur. Other columns play no part.
@@ -18,10 +19,12 @@ repeated rows count as often as they occur. Other columns play no part.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from examlake.session import ensure_checkpoint_dir
+from examlake.session import ensure_checkpoint_dir, fresh_location
 
 LETTERS = r"[A-Za-zÀ-ÿ]+"
 MIN_LENGTH = 6
@@ -40,55 +43,70 @@ def word_counts(docs: DataFrame, min_length: int = MIN_LENGTH, min_count: int =
     return counts.where(F.col("n") >= min_count)
 
 
-def _node(way: str, prefix: Column) -> Column:
-    return F.xxhash64(F.lit(way), prefix)
+def _node(prefix: Column) -> Column:
+    return F.xxhash64("way", prefix)
+
 
+def _edges(spelt: DataFrame) -> DataFrame:
+    """The tries of ``spelt`` (way, letters): depth, node, letter, child, and ``follow``, the letters after it.
 
-def _edges(spelt: DataFrame, way: str) -> DataFrame:
-    """The trie of ``spelt`` (word, letters): node, letter, child, and whether a word ends at the child."""
-    at = spelt.select("letters", F.posexplode(F.split("letters", "")).alias("i", "letter")).where("letter != ''")
-    prefix = F.substring("letters", F.lit(1), F.col("i"))
+    An empty letter among those says that a word ends at the child.
+    """
+    at = spelt.select("way", "letters", F.posexplode(F.split("letters", "")).alias("depth", "letter")).where("letter != ''")
+    prefix = F.expr("left(letters, depth)")
     steps = at.select(
-        _node(way, prefix).alias("node"), "letter", _node(way, F.concat(prefix, "letter")).alias("child"),
-        (F.col("i") + 1 == F.length("letters")).alias("ends"),
+        "depth", _node(prefix).alias("node"), "letter", _node(F.concat(prefix, "letter")).alias("child"),
+        F.expr("substring(letters, depth + 2, 1)").alias("next"),
     )
-    return steps.groupBy("node", "letter", "child").agg(F.max("ends").alias("ends"))
-
-
-def _walk(words: DataFrame, way: str) -> DataFrame:
-    """Pairs (word, end): the end node of every word that is one edit in the later half of ``word`` away."""
-    letters = F.col("word") if way == "forward" else F.reverse("word")
-    spelt = words.select("word", letters.alias("letters"))
-    edges = _edges(spelt, way).checkpoint()
-    half = F.floor((F.length("letters") - 1) / 2).cast("int")
-    states = spelt.select(
-        "word", F.expr("substring(letters, floor((length(letters) - 1) / 2) + 1)").alias("rest"),
-        _node(way, F.substring("letters", F.lit(1), half)).alias("node"), F.lit(False).alias("ends"), F.lit(0).alias("edits"),
+    return steps.groupBy("depth", "node", "letter", "child").agg(F.collect_set("next").alias("follow"))
+
+
+def _moves() -> Column:
+    """What a state (rest, edits) can become over an edge, as (rest, edits); NULL where it cannot.
+
+    Deleting a letter of the word takes no edge, so it goes together with taking the next one.
+    """
+    fresh, fits = F.col("edits") == 0, F.expr("letter = left(rest, 1)")
+
+    def to(condition: Column, rest: str, edits: Column) -> Column:
+        rest = F.expr(rest)
+        goes_on = F.array_contains("follow", F.left(rest, F.lit(1)))
+        return F.when(condition & ((edits == 0) | goes_on), F.struct(rest.alias("rest"), edits.alias("edits")))
+
+    one = F.lit(1)
+    return F.array(
+        to(fits, "substring(rest, 2)", F.col("edits")),
+        to(fresh & ~fits & (F.col("rest") != ""), "substring(rest, 2)", one),
+        to(fresh, "rest", one),
+        to(fresh & F.expr("letter = substring(rest, 2, 1)"), "substring(rest, 3)", one),
+        to(fresh & fits & (F.length("rest") == 2), "''", one),
     )
-    found = []
-    while True:
-        letter, later = F.substring("rest", 1, 1), F.expr("substring(rest, 2)")
-        fits, fresh = F.col("letter") == letter, F.col("edits") == 0
-        moves = F.array(
-            F.when(fits, F.struct(later.alias("rest"), F.col("edits").alias("edits"))),
-            F.when(fresh & ~fits & (F.col("rest") != ""), F.struct(later.alias("rest"), F.lit(1).alias("edits"))),
-            F.when(fresh, F.struct(F.col("rest").alias("rest"), F.lit(1).alias("edits"))),
-        )
+
+
+def _walk(words: DataFrame) -> DataFrame:
+    """Pairs (word, near) of ``words`` that are one edit apart."""
+    ways = "inline(array(named_struct('way', 1, 'letters', word), named_struct('way', -1, 'letters', reverse(word))))"
+    spelt = words.select("word", F.expr(ways))
+    stored = fresh_location(words.sparkSession, "trie-edges")
+    _edges(spelt).write.partitionBy("depth").parquet(stored)
+    edges = words.sparkSession.read.schema("node long, letter string, child long, follow array<string>, depth int").parquet(stored)
+
+    middle = "floor((length(letters) - 1) / 2)"
+    starts = spelt.select("word", F.expr(f"substring(letters, {middle} + 1)").alias("rest"), _node(F.expr(f"left(letters, {middle})")).alias("node"), F.lit(0).alias("edits"), F.expr(middle).alias("depth"))
+    shortest, longest = words.agg(F.min(F.length("word")), F.max(F.length("word"))).first()
+    states, found = None, []
+    for depth in range((shortest - 1) // 2, longest + 1) if longest else ():
+        here = starts.where(F.col("depth") == depth).drop("depth")
+        states = here if states is None else states.unionByName(here)
         # A state after its edit can only take the edge of its next letter.
-        met = states.drop("ends").join(edges, "node").where(fresh | fits)
-        moved = met.select("word", F.explode(F.array_compact(moves)).alias("to"), F.col("child").alias("node"), "ends")
-        moved = moved.select("word", "to.rest", "node", "ends", "to.edits")
-        skipped = states.where(fresh & (F.col("rest") != "")).select("word", later.alias("rest"), "node", "ends", F.lit(1).alias("edits"))
-        states = moved.unionByName(skipped).distinct().checkpoint()
-        found.append(states.where("edits = 1 AND rest = '' AND ends").select("word", F.col("node").alias("end")))
-        states = states.where("edits = 0 OR rest != ''")
-        if states.isEmpty():
-            break
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.unionByName(more)
-    ends = spelt.select(F.col("word").alias("near"), _node(way, F.col("letters")).alias("end"))
-    return pairs.join(ends, "end").select("word", "near")
+        met = states.join(edges.where(F.col("depth") == depth), "node").where("edits = 0 OR letter = left(rest, 1)")
+        moved = met.select("word", F.col("child").alias("node"), F.explode(F.array_compact(_moves())).alias("to"))
+        moved = moved.select("word", "to.rest", "node", "to.edits").checkpoint()
+        arrived = (F.col("edits") == 1) & (F.col("rest") == "")
+        found.append(moved.where(arrived).select("word", F.col("node").alias("end")))
+        states = moved.where(~arrived)
+    ends = spelt.select(F.col("word").alias("near"), _node(F.col("letters")).alias("end"))
+    return reduce(DataFrame.unionByName, found, words.select("word", F.lit(0).cast("long").alias("end")).limit(0)).join(ends, "end").select("word", "near")
 
 
 def _share_a_deletion(words: DataFrame) -> DataFrame:
@@ -102,7 +120,7 @@ def near_words(words: DataFrame) -> DataFrame:
     """All ordered pairs (word, near) of ``words`` that are exactly one edit apart."""
     short = words.where(F.length("word") <= LONGEST_WALK)
     long = words.where(F.length("word") >= LONGEST_WALK)  # both hold the words at the limit
-    pairs = _walk(short, "forward").unionByName(_walk(short, "backward")).unionByName(_share_a_deletion(long))
+    pairs = _walk(short).unionByName(_share_a_deletion(long))
     # Nodes are hashes, so what they say is checked.
     return pairs.distinct().where(F.levenshtein("word", "near", 1) == 1)
 
