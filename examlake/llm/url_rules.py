@@ -98,6 +98,8 @@ def _sweep(parts: Iterator[pd.DataFrame], default: str) -> Iterator[pd.DataFrame
         urls = np.array([f is not None for f in found], bool)
         part = part[urls]
         found = [f for f in found if f is not None]
+        if not found:  # a batch of rules alone
+            continue
         yield pd.DataFrame({"page_id": part["page_id"], "host": part["host"], "path": part["path"], "rule": [f[0] for f in found], "verdict": [f[1] for f in found]})
 
 

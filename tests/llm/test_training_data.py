@@ -204,3 +204,11 @@ def test_longest_url_rule_wins(spark):
 @pytest.mark.parametrize("job", [near_duplicates.link_documents, near_duplicates.drop_near_duplicates, source_mixing.mix_sources, fingerprints.fingerprint_documents, language_id.drop_unidentified])
 def test_empty_tables(docs, job):
     assert job(docs.limit(0)).count() == 0
+
+
+def test_url_rules_without_urls_and_many_rules(spark):
+    pages = spark.createDataFrame([(1, "https://a.h29999.org/x"), (2, "https://other.org/x"), (3, None)], "page_id long, url string")
+    rules = spark.range(30_000).selectExpr("concat('h', id, '.org') AS host", "'/' AS path", "'block' AS verdict")
+    got = {r.page_id: (r.rule, r.verdict) for r in url_rules.judge_urls(pages, rules).collect()}
+    assert got == {1: ("h29999.org/", "block"), 2: (None, "allow"), 3: (None, "allow")}
+    assert url_rules.judge_urls(pages.limit(0), rules).collect() == []
