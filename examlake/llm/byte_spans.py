@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 #: A regular expression for the same words in Spark's expressions.
 WORD = r"[^\x20\x09-\x0D]+"
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(20_230_501).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

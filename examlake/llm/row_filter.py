@@ -19,9 +19,13 @@ def keep_rows(docs: DataFrame, keep: Callable[[pa.RecordBatch], np.ndarray], **m
     ``keep`` gets slices with the column ``text`` and those given in ``more``.
     """
 
+    def with_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+        """The text is part of the row already, so it isn't sent twice."""
+        return batch.append_column("text", batch.column("row").field("text"))
+
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(map(with_text, batches)):
             yield pa.record_batch([part.column("row").filter(pa.array(keep(part), pa.bool_()))], ["row"])
 
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text", *(c.alias(name) for name, c in more.items()))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), *(c.alias(name) for name, c in more.items()))
     return rows.mapInArrow(apply, T.StructType([T.StructField("row", docs.schema)])).select("row.*")

@@ -17,7 +17,7 @@ documents to learn from, every score is 0. Repeated rows are each scored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -71,11 +71,15 @@ def _walk(steps: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Field:
-    """Weights of tag 1 per slot for the stems before, here and after and the longer stem here; transition and start scores.
+    """Weights of tag 1 for the stems before, here and after and the longer stem here; transition and start scores.
+
+    ``place`` says where a slot's weights and evidence are. Slots that no training text
+    holds share place 0, so that a model is as large as what it learned from.
 
     For whole texts: the log odds that a marked stem adds, those that any word takes away, and those of a text unread.
     """
 
+    place: np.ndarray
     words: np.ndarray
     transitions: np.ndarray
     start: np.ndarray
@@ -84,17 +88,17 @@ class Field:
     prior: float
 
     def around(self, slot: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Slots of the neighbours and the word itself; the last slot stands for a text's edge."""
-        edge = self.words.shape[1] - 1
+        """Places of the neighbours and the word itself; the last slot stands for a text's edge."""
+        edge = 1 << BITS
         begins = np.zeros(len(slot) + 1, bool)
         begins[first] = True
         before = np.where(begins[:-1], edge, np.roll(slot, 1))
         after = np.where(begins[1:] | (np.arange(len(slot)) == len(slot) - 1), edge, np.roll(slot, -1))
-        return np.stack([before & _LOW, slot & _LOW, after & _LOW, slot >> 32])
+        return np.stack([self.place[s] for s in (before & _LOW, slot & _LOW, after & _LOW, slot >> 32)])
 
     def scores(self, p: np.ndarray, slot: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Probability that each text is toxic, from the marginals of its words; 0 without words."""
-        found = np.concatenate([[0], np.cumsum(np.where(p >= 0.5, p * self.evidence[slot & _LOW], 0))])
+        found = np.concatenate([[0], np.cumsum(np.where(p >= 0.5, p * self.evidence[self.place[slot & _LOW]], 0))])
         count = np.diff(first)
         odds = self.prior + np.diff(found[first]) - self.per_word * count
         return np.where(count > 0, 1 / (1 + np.exp(-np.clip(odds, -30, 30))), 0)
@@ -163,9 +167,16 @@ def fit_field(docs: list[np.ndarray], labels: np.ndarray, epochs: int = 6, batch
     if not bad.any():
         return None
     once = 0.5 / max(1, sum(len(d) for d, x in zip(docs, labels) if x == 0))  # a stem not seen in other texts may still be there
-    evidence = np.maximum(0, np.log((shares[1] + once) / (shares[0] + once))).astype(np.float32)
+    evidence = np.maximum(0, np.log((shares[1] + once) / (shares[0] + once)))
     share = np.clip(labels.mean() if share is None else share, 1e-6, 1 - 1e-6)
-    field = Field(np.zeros((4, (1 << BITS) + 1)), np.zeros((2, 2)), np.zeros(2), evidence, float(shares[1, bad].sum() - shares[0, bad].sum()), float(np.log(share / (1 - share))))
+    held = np.zeros((1 << BITS) + 1, bool)
+    held[-1] = True
+    for d in docs:
+        held[d & _LOW] = held[d >> 32] = True
+    place = np.where(held, np.cumsum(held), 0).astype(np.int32)
+    weights = np.zeros((4, np.count_nonzero(held) + 1))
+    evidence = np.concatenate([[0], np.append(evidence, 0)[held]]).astype(np.float32)
+    field = Field(place, weights, np.zeros((2, 2)), np.zeros(2), evidence, float(shares[1, bad].sum() - shares[0, bad].sum()), float(np.log(share / (1 - share))))
     field.words[1] = -2.0  # an unknown word is rarely toxic
     square = np.full(field.words.shape, 1e-2)
     rng = np.random.default_rng(seed)
@@ -186,7 +197,7 @@ def fit_field(docs: list[np.ndarray], labels: np.ndarray, epochs: int = 6, batch
                 step = np.bincount(which, tag - p)
                 square[k, where] += step**2
                 field.words[k, where] += rate * step / np.sqrt(square[k, where])
-    return field
+    return replace(field, words=field.words.astype(np.float32))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Field | None:
