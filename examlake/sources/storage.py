@@ -39,12 +39,32 @@ def _path_of(location: str) -> tuple[str, str]:
     return "file", os.path.normpath(os.path.abspath(location))
 
 
+def source_folders(df: DataFrame) -> list[str]:
+    """The files or folders that the plan's scans were given.
+
+    They come from the plan, so a table of millions of files costs no more than a small one.
+    """
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    found = []
+    for leaf in (leaves.apply(i) for i in range(leaves.size())):
+        kind = leaf.getClass().getSimpleName()
+        if kind == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            roots = leaf.relation().location().rootPaths()
+            found += [roots.apply(i).toString() for i in range(roots.size())]
+        elif kind == "HiveTableRelation":
+            found.append(leaf.tableMeta().location().toString())
+        elif kind == "DataSourceV2Relation" and hasattr(leaf.table(), "fileIndex"):
+            roots = leaf.table().fileIndex().rootPaths()
+            found += [roots.apply(i).toString() for i in range(roots.size())]
+    return found
+
+
 def reads_from(df: DataFrame, location: str) -> bool:
-    """True when any input file of the plan lies at or under ``location``."""
+    """True when a scan of the plan reads ``location``, a part of it, or a folder around it."""
     scheme, target = _path_of(location)
-    for f in df.inputFiles():
-        s, p = _path_of(f)
-        if s == scheme and (p == target or p.startswith(target.rstrip("/") + "/")):
+    for s, p in map(_path_of, source_folders(df)):
+        inside = (p + "/").startswith(target.rstrip("/") + "/")
+        if s == scheme and (inside or (target + "/").startswith(p.rstrip("/") + "/")):
             return True
     return False
 
