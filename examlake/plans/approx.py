@@ -75,6 +75,7 @@ def approx_essay_median_by_municipality(bronze: DataFrame) -> DataFrame:
 
 
 KEY_BUCKET_BITS = 20
+COPIES_PER_PART = 10_000
 
 
 def stratified_sample(
@@ -82,14 +83,18 @@ def stratified_sample(
 ) -> DataFrame:
     """Exactly ceil(fraction * m) rows per stratum of m rows, uniform without replacement.
 
-    Deterministic for a seed and the same input files: the random key of a row is a
-    seeded hash of its values and its position in the scan.
+    The same rows and seed give the same sample, however the rows lie in files: a row's
+    random key is a seeded hash of the returned columns and of its number among equal rows.
     """
     columns = columns or rows.columns
-    # The row id is part of the key, so copies of one row spread over buckets like any rows.
-    tagged = rows.withColumn("__tie", F.monotonically_increasing_id())
-    key = F.xxhash64(F.lit(seed), F.col("__tie"), *[F.col(c) for c in rows.columns])
-    keyed = tagged.withColumns({"__key": key, "__bucket": F.shiftrightunsigned(key, 64 - KEY_BUCKET_BITS)})
+    told_apart = [*columns, *(s for s in strata if s not in columns)]
+    counted = rows.groupBy(*told_apart).agg(F.count(F.lit(1)).alias("__copies"))
+    # Many equal rows are numbered in parts, by several tasks.
+    parts = counted.withColumn("__part", F.explode(F.expr(f"sequence(0L, (__copies - 1) div {COPIES_PER_PART})")))
+    numbers = F.expr(f"sequence(__part * {COPIES_PER_PART}, least(__copies, (__part + 1) * {COPIES_PER_PART}) - 1)")
+    copies = parts.repartition(*told_apart, "__part").select(*told_apart, F.explode(numbers).alias("__copy"))
+    key = F.xxhash64(F.lit(seed), "__copy", *told_apart)
+    keyed = copies.withColumns({"__key": key, "__bucket": F.shiftrightunsigned(key, 64 - KEY_BUCKET_BITS)})
     hist = keyed.groupBy(*strata, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(*strata).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     plan = (
@@ -98,18 +103,15 @@ def stratified_sample(
         .withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0)))
         .where(F.col("__before") < F.col("__k"))
         .select(*[F.col(s).alias(f"__s_{s}") for s in strata], F.col("__bucket").alias("__b"),
-                (F.col("__k") - F.col("__before")).alias("__need"), "__n")
+                (F.col("__k") - F.col("__before")).alias("__need"))
     )
     cond = F.col("__bucket") == F.col("__b")
     for s in strata:
         cond = cond & F.col(s).eqNullSafe(F.col(f"__s_{s}"))
     # Only buckets that contribute rows are kept: about fraction x the histogram.
     chosen = keyed.join(plan, on=cond, how="inner")
-    whole = chosen.where(F.col("__need") >= F.col("__n"))
-    cut = chosen.where(F.col("__need") < F.col("__n"))
-    rank = F.row_number().over(Window.partitionBy(*strata, "__bucket").orderBy("__key", "__tie"))
-    cut = cut.withColumn("__r", rank).where(F.col("__r") <= F.col("__need")).drop("__r")
-    return whole.unionByName(cut).select(*columns)
+    rank = F.row_number().over(Window.partitionBy(*strata, "__bucket").orderBy("__key", *told_apart, "__copy"))
+    return chosen.withColumn("__r", rank).where(F.col("__r") <= F.col("__need")).select(*columns)
 
 
 def stratified_candidate_sample(bronze: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -96,6 +96,19 @@ def test_stratified_sample_is_exact_per_stratum_and_repeatable(spark, odd):
         assert population[row] >= n
 
 
+def test_a_sample_does_not_depend_on_files(spark, sf001, tmp_path):
+    rows = spark.read.parquet(f"{sf001}/exam_candidates.parquet")
+    rows = rows.unionByName(rows.limit(500))  # repeated rows too
+    samples = []
+    for files in (1, 12):
+        path = str(tmp_path / str(files))
+        rows.repartition(files).write.parquet(path)
+        samples.append(Counter(map(tuple, approx.stratified_candidate_sample(spark.read.parquet(path)).collect())))
+    assert samples[0] == samples[1]
+    other = approx.stratified_candidate_sample(spark.read.parquet(path), seed=1).collect()
+    assert Counter(map(tuple, other)) != samples[0] and len(other) == samples[0].total()
+
+
 def test_linear_model_matches_least_squares(spark, sf01):
     rows = q(sf01, f"SELECT Q006, TP_ESCOLA, Q025, {SCORE.format(c='NU_NOTA_MT')} FROM c WHERE NU_ANO = '2022' "
                    "AND Q006 BETWEEN 'A' AND 'Q' AND length(Q006) = 1 AND TP_ESCOLA IN ('1','2','3') AND Q025 IN ('A','B')")
