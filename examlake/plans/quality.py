@@ -16,7 +16,7 @@ from examlake.codebooks import CANDIDATE_COLUMNS, EDITIONS, SCORE_COLUMNS, STATE
 from examlake.functions.codes import decode_age_band, decode_school_type, edition_year
 from examlake.functions.scores import score_kind
 from examlake.functions.text import name_key, repair_name, trim_blanks
-from examlake.operators.joins import lookup_join
+from examlake.operators.joins import lookup_join, split_by_keys
 from examlake.operators.relational import group_count
 from examlake.session import ensure_library_on_workers, fresh_location
 from examlake.sources import storage
@@ -70,27 +70,16 @@ def route_records(bronze: DataFrame, valid_path: str, quarantine_path: str, fmt:
 REGISTRATION = ["NU_ANO", "NU_INSCRICAO"]
 
 
-def repeated_registration_keys(bronze: DataFrame) -> DataFrame:
-    """(edition, id) pairs occurring more than once, with their copy count.
+def split_repeated(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records with an id whose registration may occur more than once, and those that surely occur once.
 
-    Only the two key columns are shuffled, combined map-side.
+    Only hashes of registrations are shuffled, combined map-side. A few single records
+    can be in the first part; all copies of a registration are always together.
     """
-    keyed = bronze.where(F.col("NU_INSCRICAO").isNotNull())
-    counts = keyed.groupBy(*REGISTRATION).agg(F.count(F.lit(1)).alias("copies"))
-    return counts.where(F.col("copies") > 1)
-
-
-def _on_registration(left_alias: str, right: DataFrame):
-    return F.col(f"{left_alias}.NU_ANO").eqNullSafe(right["__k_ano"]) & (
-        F.col(f"{left_alias}.NU_INSCRICAO") == right["__k_id"]
-    )
-
-
-def _repeated_rows(bronze: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Records whose registration is (semi) or is not (anti) among ``keys``; size-checked broadcast."""
-    k = keys.select(F.col("NU_ANO").alias("__k_ano"), F.col("NU_INSCRICAO").alias("__k_id"))
-    rows = bronze.where(F.col("NU_INSCRICAO").isNotNull()).alias("__b")
-    return rows.join(k, on=_on_registration("__b", k), how=how).select(*[f"__b.{c}" for c in bronze.columns])
+    rows = bronze.where(F.col("NU_INSCRICAO").isNotNull())
+    registration = F.xxhash64(*REGISTRATION)
+    counts = rows.groupBy(registration.alias("__registration")).agg(F.count(F.lit(1)).alias("__copies"))
+    return split_by_keys(rows, [registration], counts.where(F.col("__copies") > 1), [F.col("__registration")])
 
 
 def _versions(repeated: DataFrame) -> DataFrame:
@@ -114,38 +103,44 @@ def duplicate_registrations(bronze: DataFrame) -> DataFrame:
     """Ids occurring more than once per edition; EXACT repeats versus CONFLICT versions.
 
     Full records are compared only for the repeated registrations, a small share
-    found first from the key counts.
+    found first from the registrations alone.
     """
-    repeated = _repeated_rows(bronze, repeated_registration_keys(bronze), "left_semi")
+    repeated, _ = split_repeated(bronze)
     per_version = repeated.groupBy(*CANDIDATE_COLUMNS).agg(F.count(F.lit(1)).alias("__copies"))
     g = per_version.groupBy(*REGISTRATION).agg(
         F.sum("__copies").alias("copies"), F.count(F.lit(1)).alias("versions")
-    )
+    ).where(F.col("copies") > 1)
     kind = F.when(F.col("versions") == 1, F.lit("EXACT")).otherwise(F.lit("CONFLICT"))
     return g.select("NU_ANO", "NU_INSCRICAO", "copies", "versions", kind.alias("kind"))
 
 
+def _deduplicated(repeated: DataFrame, single: DataFrame) -> DataFrame:
+    collapsed = _versions(repeated).where(F.col("__versions") == 1)
+    return single.select(*CANDIDATE_COLUMNS).unionByName(collapsed.select(*CANDIDATE_COLUMNS))
+
+
 def deduplicate_registrations(bronze: DataFrame) -> DataFrame:
     """One row per registration whose copies are all equal; conflicting registrations held back.
 
-    Registrations seen once pass straight through (an anti-join with the small set
-    of repeated keys); only repeated ones are compared and collapsed.
+    Registrations seen once pass straight through; only repeated ones are shuffled,
+    compared and collapsed.
     """
-    keys = repeated_registration_keys(bronze)
-    single = _repeated_rows(bronze, keys, "left_anti")
-    collapsed = _versions(_repeated_rows(bronze, keys, "left_semi")).where(F.col("__versions") == 1)
-    return single.unionByName(collapsed.select(*CANDIDATE_COLUMNS))
+    return _deduplicated(*split_repeated(bronze))
 
 
 def conflicting_versions(bronze: DataFrame) -> DataFrame:
     """Every distinct version of registrations whose copies disagree."""
-    repeated = _repeated_rows(bronze, repeated_registration_keys(bronze), "left_semi")
+    return _conflicting(split_repeated(bronze)[0])
+
+
+def _conflicting(repeated: DataFrame) -> DataFrame:
     return _versions(repeated).where(F.col("__versions") > 1).select(*CANDIDATE_COLUMNS)
 
 
 def deduplicate_and_quarantine(bronze: DataFrame, clean_path: str, quarantine_path: str, fmt=storage.DEFAULT_FORMAT):
-    storage.overwrite_schema(deduplicate_registrations(bronze), clean_path, fmt)
-    storage.overwrite_schema(conflicting_versions(bronze), quarantine_path, fmt)
+    repeated, single = split_repeated(bronze)
+    storage.overwrite_schema(_deduplicated(repeated, single), clean_path, fmt)
+    storage.overwrite_schema(_conflicting(repeated), quarantine_path, fmt)
 
 
 def column_quality_profile(bronze: DataFrame, columns=CANDIDATE_COLUMNS) -> DataFrame:
