@@ -74,3 +74,10 @@ def test_deduplication_shuffles_repeated_records_only(bronze, no_broadcast):
     rows, shuffled = collected(quality.deduplicate_registrations(bronze))
     assert sorted(int(r.NU_INSCRICAO) for r in rows) == list(range(5, RECORDS))
     assert shuffled < RECORDS / 10
+
+
+def test_duplicates_shuffle_repeated_records_only(bronze, no_broadcast):
+    rows, shuffled = collected(quality.duplicate_registrations(bronze))
+    found = {int(r.NU_INSCRICAO): (r.copies, r.versions, r.kind) for r in rows}
+    assert found == {n: (2, 2, "CONFLICT") if n < 5 else (2, 1, "EXACT") for n in range(10)}
+    assert shuffled < RECORDS / 10
