@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from examlake.codebooks import EDITIONS, SCORE_COLUMNS
 from examlake.functions.scores import mean_difference, mean_from_parts, reads_as_decimal, score_decimal
 from examlake.functions.text import trim_blanks
+from examlake.operators.joins import split_by_keys
 from examlake.operators.ranking import ordered_positions
 from examlake.plans import layers
 from examlake.plans.quality import deduplicate_registrations
@@ -175,8 +176,13 @@ def late_revision_report(revisions: DataFrame) -> DataFrame:
 
 
 def revision_score_changes(bronze: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Movement of scores by the revisions in force, against single-version records."""
-    single = deduplicate_registrations(bronze).where(F.col("NU_ANO").isin(*EDITIONS))
+    """Movement of scores by the revisions in force, against single-version records.
+
+    Only records that may have a revision are compared and joined.
+    """
+    record = [F.col("NU_INSCRICAO"), F.col("NU_ANO")]
+    revised, _ = split_by_keys(edition_records(bronze), record, revisions, record)
+    single = deduplicate_registrations(revised)
     pairs = ", ".join(f"'{a}', {c}" for a, c in SCORE_COLUMNS.items())
     old = single.select("NU_INSCRICAO", "NU_ANO", F.expr(f"stack({len(SCORE_COLUMNS)}, {pairs}) AS (SG_AREA, __old)"))
     in_force = latest_score_revisions(revisions).select(*KEY, "NU_NOTA_NOVA")

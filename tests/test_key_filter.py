@@ -70,6 +70,12 @@ def test_split_without_keys(spark):
     assert maybe.count() == 0 and never.count() == 5
 
 
+def test_score_changes_shuffle_revised_records_only(bronze, feed, no_broadcast):
+    rows, shuffled = collected(revisions.revision_score_changes(bronze, feed))
+    assert [tuple(r) for r in rows] == [("2022", "MT", 2, 2, 0, 10.0)]
+    assert shuffled < RECORDS / 10
+
+
 def test_deduplication_shuffles_repeated_records_only(bronze, no_broadcast):
     rows, shuffled = collected(quality.deduplicate_registrations(bronze))
     assert sorted(int(r.NU_INSCRICAO) for r in rows) == list(range(5, RECORDS))
