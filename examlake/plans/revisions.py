@@ -6,7 +6,7 @@ late. The revision in force per (registration, edition, area) is the greatest
 associative, so repeated rows need no separate pass and the aggregation
 combines map-side. Applying revisions to records is one equi-join on
 (registration, edition) against the revisions pivoted to one row per record;
-it is size-checked and becomes a shuffle join once the revisions grow.
+records that surely have no revision are told apart first and never shuffled.
 """
 
 from __future__ import annotations
@@ -76,19 +76,23 @@ def apply_revisions(
     """Records with each revised score replaced (NULL when annulled) and ``revised_areas`` added.
 
     Every input record gives one output row; revisions matching no record change nothing.
+    Only records that may have a revision are shuffled.
     """
     year = year if year is not None else F.col("NU_ANO")
     per_record = in_force_by_record(in_force).withColumnsRenamed({"NU_INSCRICAO": "__rid", "NU_ANO": "__ryear"})
     keyed = records.withColumn("__year_text", year.cast("string"))
     cond = (F.col(id_col) == F.col("__rid")) & (F.col("__year_text") == F.col("__ryear"))
-    joined = keyed.join(per_record, on=cond, how="left")
+    revised_record = [F.col("NU_INSCRICAO"), F.col("NU_ANO")]
+    maybe, never = split_by_keys(keyed, [F.col(id_col), F.col("__year_text")], in_force, revised_record)
+    joined = maybe.join(per_record, on=cond, how="left")
     replaced = {
         col: F.when(F.col(f"__rev_{area}").isNotNull(), F.col(f"__rev_{area}.v")).otherwise(F.col(col))
         for area, col in SCORE_COLUMNS.items()
     }
     revised = sum((F.col(f"__rev_{area}").isNotNull().cast("int") for area in SCORE_COLUMNS), F.lit(0))
     out = joined.withColumns(replaced).withColumn("revised_areas", revised.cast("int"))
-    return out.drop("__rid", "__ryear", "__year_text", *[f"__rev_{a}" for a in SCORE_COLUMNS])
+    out = out.drop("__rid", "__ryear", "__year_text", *[f"__rev_{a}" for a in SCORE_COLUMNS])
+    return out.unionByName(never.drop("__year_text").withColumn("revised_areas", F.lit(0)))
 
 
 def edition_records(bronze: DataFrame) -> DataFrame:
@@ -102,8 +106,10 @@ def applied_scores(bronze: DataFrame, in_force: DataFrame) -> DataFrame:
 
 def unmatched_revisions(in_force: DataFrame, bronze: DataFrame) -> DataFrame:
     """Revisions in force that name no candidate record."""
-    ids = bronze.select("NU_INSCRICAO", "NU_ANO").where(F.col("NU_INSCRICAO").isNotNull()).distinct()
-    return in_force.join(ids, on=["NU_INSCRICAO", "NU_ANO"], how="left_anti")
+    record = [F.col("NU_INSCRICAO"), F.col("NU_ANO")]
+    ids = bronze.select(*record).where(F.col("NU_INSCRICAO").isNotNull())
+    revised, _ = split_by_keys(ids, record, in_force, record)
+    return in_force.join(revised.distinct(), on=["NU_INSCRICAO", "NU_ANO"], how="left_anti")
 
 
 def merge_into_table(

@@ -87,3 +87,15 @@ def test_duplicates_shuffle_repeated_records_only(bronze, no_broadcast):
     found = {int(r.NU_INSCRICAO): (r.copies, r.versions, r.kind) for r in rows}
     assert found == {n: (2, 2, "CONFLICT") if n < 5 else (2, 1, "EXACT") for n in range(10)}
     assert shuffled < RECORDS / 10
+
+
+def test_applying_revisions_shuffles_revised_records_only(bronze, feed, no_broadcast):
+    in_force = revisions.latest_score_revisions(feed)
+    rows, shuffled = collected(revisions.applied_scores(bronze, in_force))
+    assert len(rows) == RECORDS + 10
+    assert {int(r.NU_INSCRICAO) for r in rows if r.revised_areas} == {3, 7, 50}
+    assert {r.NU_NOTA_MT for r in rows if r.revised_areas} == {"510.0"}
+    assert shuffled < RECORDS / 10
+    unmatched, shuffled = collected(revisions.unmatched_revisions(in_force, bronze))
+    assert [int(r.NU_INSCRICAO) for r in unmatched] == [RECORDS]
+    assert shuffled < RECORDS / 10
