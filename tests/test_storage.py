@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from examlake.codebooks import CANDIDATE_COLUMNS
@@ -166,3 +167,14 @@ def test_register_repoints_a_name_that_shows_other_files(spark, bronze, tmp_path
     catalog.register_table(spark, db, "t", second)
     assert {r.NU_ANO for r in catalog.read_catalog_table(spark, db, "t").collect()} == {"2022"}
     assert os.path.exists(first)
+
+
+def test_partitioned_writes_sort_only_beyond_the_open_partitions(spark, tmp_path, monkeypatch):
+    name, path, seen = "spark.sql.maxConcurrentOutputFileWriters", str(tmp_path / "t"), []
+    before, save = spark.conf.get(name), DataFrameWriter.save
+    monkeypatch.setattr(DataFrameWriter, "save", lambda *a, **k: (seen.append(int(spark.conf.get(name))), save(*a, **k)))
+    rows = spark.range(100).select("id", (F.col("id") % 10).cast("int").alias("YEAR"))
+    storage.overwrite_partitioned(rows, path, ["YEAR"])
+    storage.replace_partitions(rows.where("YEAR = 3"), path, ["YEAR"])
+    assert seen == [storage.OPEN_PARTITIONS] * 2 and spark.conf.get(name) == before
+    assert normalise(storage.read_path(spark, path).collect()) == normalise(rows.collect())
