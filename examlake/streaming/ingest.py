@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from examlake.codebooks import CANDIDATE_COLUMNS, EDITIONS
 from examlake.session import fresh_location
 from examlake.sources.delimited import string_schema
+from examlake.sources.storage import unsorted_partitions
 
 
 def bronze_stream(
@@ -75,7 +76,8 @@ def _silver_table(spark: SparkSession, root: str) -> DataFrame:
 def run_silver_ingest(spark: SparkSession, source_dir: str, root: str, glob: str | None = None, max_files=None,
                       fmt: str = "parquet") -> None:
     """Process every file available now, then stop."""
-    start_silver_ingest(bronze_stream(spark, source_dir, glob, fmt, max_files), root).awaitTermination()
+    with unsorted_partitions(spark):  # every batch is written with the settings of its time
+        start_silver_ingest(bronze_stream(spark, source_dir, glob, fmt, max_files), root).awaitTermination()
 
 
 def silver_summary(spark: SparkSession, root: str) -> DataFrame:
