@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from examlake.codebooks import CANDIDATE_COLUMNS
 from examlake.operators.joins import split_by_keys
 from examlake.plans import quality, revisions
+from examlake.plans.migration import row_differences
 
 RECORDS = 2_000
 
@@ -99,3 +100,11 @@ def test_applying_revisions_shuffles_revised_records_only(bronze, feed, no_broad
     unmatched, shuffled = collected(revisions.unmatched_revisions(in_force, bronze))
     assert [int(r.NU_INSCRICAO) for r in unmatched] == [RECORDS]
     assert shuffled < RECORDS / 10
+
+
+def test_equal_copies_are_compared_without_a_shuffle(bronze, no_broadcast):
+    rows, shuffled = collected(row_differences(bronze, bronze.repartition(3)))
+    assert [tuple(r) for r in rows] == [(RECORDS + 10, 0, 0)]
+    assert shuffled == 0
+    other = bronze.where("NU_INSCRICAO > '000000000001'").union(bronze.limit(1))
+    assert tuple(row_differences(bronze, other).first())[0] == other.count()
