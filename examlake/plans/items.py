@@ -19,6 +19,8 @@ Pandas UDF (vectorised over the rows of each batch).
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -265,6 +267,10 @@ THETA_LOW, THETA_HIGH = -4.0, 4.0
 THETA_STEP = 0.001
 _D = 1.7
 _CHUNK = 2048
+# So many grid steps make a cell; only cells that can hold a row's maximum are searched.
+_CELL = 50
+# Sums of the same terms may differ by so much in their last digits.
+_TIE = 1e-11
 
 
 def _item_loglik(grid: np.ndarray, a: np.ndarray, b: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -275,32 +281,60 @@ def _item_loglik(grid: np.ndarray, a: np.ndarray, b: np.ndarray, c: np.ndarray)
     return np.log(p), np.log(q)
 
 
+_GRID = np.round(np.arange(THETA_LOW, THETA_HIGH + THETA_STEP / 2, THETA_STEP), 6)
+
+
+@lru_cache(maxsize=32)
+def _booklet_table(parameters: bytes) -> tuple[np.ndarray, np.ndarray, float]:
+    """For a booklet's a, b and c: the log-likelihood of a blank sheet on the grid, what each
+    right answer adds, and how far a sheet's curve can rise above the ends of a cell.
+
+    Minus the second derivative of log P and of log(1 - P) is at most (1.7 a)^2 / 4.
+    """
+    a, b, c = np.frombuffer(parameters).reshape(3, -1)
+    l1, l0 = _item_loglik(_GRID, a, b, c)
+    rise = float(((_D * a) ** 2).sum()) / 4 * (_CELL * THETA_STEP) ** 2 / 8
+    return l0.sum(axis=1), (l1 - l0).T, rise
+
+
+def _grid_maximum(u: np.ndarray, base: np.ndarray, gain: np.ndarray, rise: float) -> np.ndarray:
+    """Grid index of each row's largest likelihood, the first one on ties."""
+    ends = u @ gain[:, ::_CELL] + base[::_CELL]
+    high = np.maximum(ends[:, :-1], ends[:, 1:])
+    possible = high >= high.max(axis=1, keepdims=True) - rise - _TIE
+    best, at = np.full(len(u), -np.inf), np.zeros(len(u), int)
+    for cell in np.flatnonzero(possible.any(axis=0)):
+        rows = np.flatnonzero(possible[:, cell])
+        points = slice(cell * _CELL, (cell + 1) * _CELL + 1)
+        ll = u[rows] @ gain[:, points] + base[points]
+        g = ll.argmax(axis=1)
+        top = ll[np.arange(len(rows)), g]
+        better = top > best[rows] + _TIE
+        best[rows[better]], at[rows[better]] = top[better], points.start + g[better]
+    return at
+
+
 def ml_theta(booklet: pd.Series, u_s: pd.Series, a_s: pd.Series, b_s: pd.Series, c_s: pd.Series) -> np.ndarray:
     """Global maximum of the 3PL likelihood in [-4, 4] for each row, the smaller theta on ties.
 
-    Item log-likelihoods depend only on (item, theta), so per booklet they are
-    tabulated once on a 0.001 grid; every row's whole likelihood curve is then one
-    matrix product with its 0/1 answer vector. The grid maximum is within 0.0005
+    Item log-likelihoods depend only on (item, theta), so they are tabulated once per
+    booklet on a 0.001 grid. A row's curve is computed at the ends of cells first, and
+    whole only in cells that can hold its maximum. The grid maximum is within 0.0005
     of the true one and a parabola through its neighbours refines it further.
     """
-    grid = np.round(np.arange(THETA_LOW, THETA_HIGH + THETA_STEP / 2, THETA_STEP), 6)
     out = np.full(len(u_s), np.nan)
-    codes = booklet.to_numpy()
+    codes, answers = booklet.to_numpy(), u_s.to_numpy()
     for code in pd.unique(codes):
         rows = np.flatnonzero(codes == code)
-        first = rows[0]
-        a, b, c = (np.asarray(x[first], dtype=float) for x in (a_s, b_s, c_s))
-        l1, l0 = _item_loglik(grid, a, b, c)
-        base, gain = l0.sum(axis=1), (l1 - l0).T
+        parameters = np.stack([np.asarray(x.iloc[rows[0]], dtype=float) for x in (a_s, b_s, c_s)])
+        base, gain, rise = _booklet_table(parameters.tobytes())
         for start in range(0, len(rows), _CHUNK):
             part = rows[start:start + _CHUNK]
-            u = np.stack([np.asarray(u_s.iloc[i], dtype=float) for i in part])
-            ll = u @ gain + base[None, :]
-            g = np.argmax(ll, axis=1)
-            theta = grid[g].copy()
-            inner = (g > 0) & (g < len(grid) - 1)
-            idx = np.flatnonzero(inner)
-            lm, l_, lp = ll[idx, g[idx] - 1], ll[idx, g[idx]], ll[idx, g[idx] + 1]
+            u = np.stack(answers[part]).astype(float)
+            g = _grid_maximum(u, base, gain, rise)
+            theta = _GRID[g].copy()
+            idx = np.flatnonzero((g > 0) & (g < len(_GRID) - 1))
+            lm, l_, lp = (np.einsum("ri,ir->r", u[idx], gain[:, g[idx] + d]) + base[g[idx] + d] for d in (-1, 0, 1))
             curv = lm - 2.0 * l_ + lp
             ok = curv < 0
             shift = np.where(ok, 0.5 * (lm - lp) / np.where(ok, curv, -1.0), 0.0)

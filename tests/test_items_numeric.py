@@ -64,6 +64,19 @@ def test_theta_matches_brute_force(spark):
         assert abs(got[f"21{i:010d}"] - expected) <= 0.001, (ans, got[f"21{i:010d}"], expected)
 
 
+def test_search_by_cells_finds_the_maximum_of_the_whole_curve():
+    rng = np.random.default_rng(3)
+    for k in (1, 5, 45):
+        parameters = np.stack([rng.uniform(0.2, 3, k), rng.uniform(-3, 3, k), rng.uniform(0, 0.35, k)])
+        base, gain, rise = I._booklet_table(parameters.tobytes())
+        u = (rng.uniform(size=(500, k)) < rng.uniform(size=(500, 1))).astype(float)  # guessed sheets have several peaks
+        curves = u @ gain + base
+        found = I._grid_maximum(u, base, gain, rise)
+        assert np.allclose(curves[np.arange(len(u)), found], curves.max(axis=1), rtol=0, atol=1e-9)
+    flat = I._booklet_table(np.zeros((3, 45)).tobytes())
+    assert (I._grid_maximum(np.eye(45), *flat) == 0).all()
+
+
 def test_rasch_recovers_difficulties(spark):
     rng = np.random.default_rng(11)
     k, n = 30, 3000
