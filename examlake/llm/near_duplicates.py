@@ -110,12 +110,14 @@ def _signature_array(column: pa.Array) -> np.ndarray:
 
 
 def _shingle_sets(column: pa.Array) -> np.ndarray:
-    texts = Texts(column)
-    row, key = shingles(texts)
-    sets = np.empty(len(texts), object)
-    first = np.searchsorted(row, np.arange(len(texts) + 1))
-    for n, (a, b) in enumerate(zip(first, first[1:])):
-        sets[n] = key[a:b]
+    """Every text's shingles; a slice of texts is hashed at a time, as that takes many times their size."""
+    sets, at = np.empty(len(column), object), 0
+    for part in slices(iter([pa.record_batch([column], ["text"])])):
+        row, key = shingles(Texts(part.column("text")))
+        first = np.searchsorted(row, np.arange(len(part) + 1))
+        for n, (a, b) in enumerate(zip(first, first[1:]), at):
+            sets[n] = key[a:b]
+        at += len(part)
     return sets
 
 

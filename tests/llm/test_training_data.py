@@ -4,8 +4,10 @@ from collections import Counter
 from itertools import combinations
 import math
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 import pytest
 
@@ -56,6 +58,16 @@ def test_near_duplicates_equal_brute_force(docs):
     assert len(left) == len(set(left)) and {r.group_id for r in got} == set(left)
 
 
+def test_shingles_of_many_texts_take_little_memory():
+    texts = pa.array([f"{n} " * 400 for n in range(2000)])
+    near_duplicates._shingle_sets(texts[:1])  # makes tables that are kept
+    tracemalloc.start()
+    sets = near_duplicates._shingle_sets(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [len(s) for s in sets] == [1] * len(texts) and peak < 8 * texts.nbytes
+
+
 def test_copies_without_an_id_stay_in_their_group(spark):
     words = [[f"{name}{n}" for n in range(60)] for name in "ab"]
     copy, near = ([" ".join(w) for w in words], [" ".join([*w[:30], "other", *w[31:]]) for w in words])
