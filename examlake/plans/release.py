@@ -2,17 +2,19 @@
 
 A record is released with its whole profile if enough candidates share it, else without
 the municipality, else with state and sex alone, else not at all. Only the table of
-profiles is compared with the limit; records pass through narrow joins with it.
+profiles is compared with the limit, and only records of small profiles are joined with it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.codebooks import EDITIONS, SCORE_COLUMNS
+from examlake.operators.joins import split_by_keys
 from examlake.session import ensure_checkpoint_dir, fresh_location
 from examlake.sources import storage
 from examlake.sources.tables import candidates
@@ -51,27 +53,41 @@ def _same(left: list[Column], right: list[Column]) -> Column:
 def profile_levels(records: DataFrame, k: int = MIN_CANDIDATES) -> DataFrame:
     """Every profile with its level NIVEL, the first on which ``k`` different candidates share what is left.
 
-    Profiles that never reach ``k`` have no row. NULL is a value like any other, but a
+    NIVEL is NULL for profiles that never reach ``k``. NULL is a value like any other, but a
     record without an id adds no candidate.
     """
     ensure_checkpoint_dir(records.sparkSession)
-    # A candidate can occur with several profiles and must count once in what they share.
-    left = records.select(*PROFILE, "NU_INSCRICAO").distinct().checkpoint()
-    found = []
-    for level, columns in LEVELS.items():
+    people = records.select(*PROFILE, "NU_INSCRICAO")
+    sizes = people.distinct().groupBy(*PROFILE).agg(F.count("NU_INSCRICAO").alias("__size")).checkpoint()
+    found = [sizes.where(F.col("__size") >= k).select(*PROFILE, F.lit(1).alias("NIVEL"))]
+    # Further levels look only at the candidates of small profiles. One can occur with several
+    # profiles and must count once in what they share.
+    small = sizes.where(F.col("__size") < k).select(*(F.col(c).alias(f"__{c}") for c in PROFILE))
+    own, other = [F.col(c) for c in PROFILE], [F.col(f"__{c}") for c in PROFILE]
+    left = split_by_keys(people, own, small, other)[0].join(small, _same(own, other), "left_semi").distinct().checkpoint()
+    for level, columns in list(LEVELS.items())[1:]:
         sizes = left.groupBy(*columns).agg(F.count_distinct("NU_INSCRICAO").alias("__size"))
         large = sizes.where(F.col("__size") >= k).select(*(F.col(c).alias(f"__{c}") for c in columns))
         match = _same([F.col(c) for c in columns], [F.col(f"__{c}") for c in columns])
         found.append(left.join(large, match, "left_semi").select(*PROFILE).distinct().withColumn("NIVEL", F.lit(level)))
         left = left.join(large, match, "left_anti").checkpoint()
-    return found[0].unionByName(found[1]).unionByName(found[2]).checkpoint()
+    found.append(left.select(*PROFILE).distinct().withColumn("NIVEL", F.lit(None).cast("int")))
+    return reduce(DataFrame.unionByName, found).checkpoint()
 
 
 def with_levels(records: DataFrame, levels: DataFrame) -> DataFrame:
-    """Records with their profile's NIVEL, NULL for those to be withheld."""
-    renamed = levels.select(*(F.col(c).alias(f"__{c}") for c in PROFILE), "NIVEL")
-    match = _same([F.col(c) for c in PROFILE], [F.col(f"__{c}") for c in PROFILE])
-    return records.join(renamed, match, "left").drop(*(f"__{c}" for c in PROFILE))
+    """Records with their profile's NIVEL, NULL for those to be withheld.
+
+    Most records keep their whole profile; only those that may lose a part of it are joined.
+    """
+    own, other = [F.col(c) for c in PROFILE], [F.col(f"__{c}") for c in PROFILE]
+    reduced = levels.where(~F.col("NIVEL").eqNullSafe(F.lit(1))).select(
+        *(F.col(c).alias(f"__{c}") for c in PROFILE), F.struct("NIVEL").alias("__reduced")
+    )
+    some, whole = split_by_keys(records, own, reduced, other)
+    level = F.when(F.col("__reduced").isNull(), 1).otherwise(F.col("__reduced.NIVEL"))
+    joined = some.join(reduced, _same(own, other), "left").select(*records.columns, level.alias("NIVEL"))
+    return joined.unionByName(whole.withColumn("NIVEL", F.lit(1)))
 
 
 def public_records(levelled: DataFrame, key: bytes) -> DataFrame:

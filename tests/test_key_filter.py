@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from examlake.codebooks import CANDIDATE_COLUMNS
 from examlake.operators.joins import split_by_keys
-from examlake.plans import quality, revisions
+from examlake.plans import quality, release, revisions
 from examlake.plans.migration import row_differences
 
 RECORDS = 2_000
@@ -102,6 +102,15 @@ def test_applying_revisions_shuffles_revised_records_only(bronze, feed, no_broad
     assert shuffled < RECORDS / 10
 
 
+def test_levels_shuffle_records_of_small_profiles_only(bronze, no_broadcast):
+    rows = bronze.withColumn("SG_UF_PROVA", F.when(F.col("NU_INSCRICAO") < "000000000003", "AC").otherwise("SP"))
+    levels = release.profile_levels(rows)
+    assert {r.SG_UF_PROVA: r.NIVEL for r in levels.collect()} == {"AC": None, "SP": 1}
+    found, shuffled = collected(release.with_levels(rows, levels))
+    assert len(found) == RECORDS + 10 and all(r.NIVEL == (None if r.SG_UF_PROVA == "AC" else 1) for r in found)
+    assert shuffled < RECORDS / 10
+
+
 def test_equal_copies_are_compared_without_a_shuffle(bronze, no_broadcast):
     rows, shuffled = collected(row_differences(bronze, bronze.repartition(3)))
     assert [tuple(r) for r in rows] == [(RECORDS + 10, 0, 0)]
