@@ -147,6 +147,21 @@ def test_language_model_base_and_gain(docs):
     assert sum(r.score for r in got) > sum(r.base_score for r in got)
 
 
+def test_language_model_packs_pairs_and_agrees_over_many_blocks(spark, docs, monkeypatch):
+    rows = sorted(interpolated_lm.score_texts(docs, F.col("doc_id") % 3 > 0).collect())
+    monkeypatch.setattr(interpolated_lm, "BLOCK_TOKENS", 100)
+    monkeypatch.setattr(interpolated_lm, "CELL_BYTES", 5000)
+    for one, other in zip(rows, sorted(interpolated_lm.score_texts(docs, F.col("doc_id") % 3 > 0).collect()), strict=True):
+        assert tuple(one) == pytest.approx(tuple(other))
+    monkeypatch.undo()
+    rng = random.Random(6)
+    text = " ".join(f"w{rng.randrange(1000)}" for _ in range(50_000))
+    blocks = interpolated_lm._blocks(spark.createDataFrame([(1, text, True)], "doc_id long, text string, train boolean"))
+    shuffled = interpolated_lm._dealt(blocks, 4).agg(F.sum(F.length("keys") + F.length("n"))).first()[0]
+    words = text.split()
+    assert shuffled < 8 * len(set(zip(words, words[1:])))
+
+
 def test_toxic_spans_and_classifiers(spark):
     rng = random.Random(2)
     # Made-up documents; "zorkish" stands for an abusive word.
@@ -213,7 +228,7 @@ def test_longest_url_rule_wins(spark):
     assert got == [None, None, "example.net/en/", "net/", None, "example.com/de/", None, "org/fr/"]
 
 
-@pytest.mark.parametrize("job", [near_duplicates.link_documents, near_duplicates.drop_near_duplicates, source_mixing.mix_sources, fingerprints.fingerprint_documents, language_id.drop_unidentified])
+@pytest.mark.parametrize("job", [near_duplicates.link_documents, near_duplicates.drop_near_duplicates, source_mixing.mix_sources, fingerprints.fingerprint_documents, language_id.drop_unidentified, lambda docs: interpolated_lm.score_texts(docs, F.lit(True))])
 def test_empty_tables(docs, job):
     assert job(docs.limit(0)).count() == 0
 
