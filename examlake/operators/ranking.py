@@ -108,7 +108,8 @@ def ordered_positions(
     on = F.col("__pid") == F.col("__cpid")
     for k in keys:
         on = on & F.col(k).eqNullSafe(F.col(f"__c_{k}"))
-    joined = t.join(chunks, on=on, how="inner")
+    # Few chunks are sent to the rows, which then aren't shuffled again.
+    joined = lookup_join(t, chunks.checkpoint(), on=on, how="inner")
     within = Window.partitionBy("__pid", *keys).orderBy("__mid")
     local = F.col("__mid") - F.col("__m0")
     return joined.withColumns({

@@ -77,6 +77,18 @@ def test_ordered_positions_split_a_hot_key_and_match_a_window(spark):
     assert normalise([(r.k, r.t, r.v, r["__position"], r["__next"]) for r in got]) == normalise([tuple(r) for r in expected])
 
 
+def test_ordered_positions_shuffle_rows_only_once(spark):
+    from examlake.operators.ranking import ordered_positions
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = spark.range(1000).selectExpr("id % 3 AS k", "id AS t")
+        plan = plan_of(ordered_positions(df, ["k"], ["t"], "t", partitions=5).drop("__next"))
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_lookup_join_broadcasts_only_under_its_limit(spark):
     from examlake.operators.joins import lookup_join
 
