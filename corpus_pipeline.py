@@ -17,18 +17,32 @@ from examlake.llm.toxic_spans import drop_toxic
 from examlake.session import fresh_location
 
 
+#: Documents can be long, and a task holds a whole batch of them both in Spark and in Python.
+ROWS_PER_BATCH = 1000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Send at most ``ROWS_PER_BATCH`` rows to Python at once; a session that sends fewer keeps its setting."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= ROWS_PER_BATCH:
+        spark.conf.set(name, ROWS_PER_BATCH)
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told."""
+    limit_batches(spark)
     return drop_unidentified(docs)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents, as the folder's ``labels`` table marks them."""
+    limit_batches(spark)
     return drop_toxic(docs, spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("label")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -39,6 +53,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents' tokens into sequences of 2048."""
+    limit_batches(spark)
     return pack_documents(docs, default_tokenizer())
 
 

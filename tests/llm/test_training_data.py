@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 import pytest
 
+import corpus_pipeline
 from examlake.llm import fingerprints, interpolated_lm, language_id, near_duplicates, near_vectors, quality, sequence_packing, source_mixing, toxic_spans, url_rules
 from examlake.llm.pattern_packing import pack_histogram
 
@@ -162,6 +163,18 @@ def test_language_model_packs_pairs_and_agrees_over_many_blocks(spark, docs, mon
     assert shuffled < 8 * len(set(zip(words, words[1:])))
 
 
+def test_pipeline_sends_small_batches_to_python(spark, docs):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    try:
+        for given, used in ((10_000, 1000), (0, 1000), (50, 50)):
+            spark.conf.set(name, given)
+            corpus_pipeline.remove_near_duplicates(spark, docs.limit(0), "")
+            assert int(spark.conf.get(name)) == used
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_toxic_spans_and_classifiers(spark):
     rng = random.Random(2)
     # Made-up documents; "zorkish" stands for an abusive word.
